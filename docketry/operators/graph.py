@@ -9,13 +9,14 @@ DOWNSTREAM = "downstream"
 UPSTREAM = "upstream"
 
 
-def transitive_closure(edges: DataFrame, src: str = "upstream", dst: str = "downstream", direction: str = DOWNSTREAM, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "upstream", dst: str = "downstream", direction: str = DOWNSTREAM) -> DataFrame:
     """Every (root, node) with node reachable from root by one or more edges and the
     fewest edges on any path (``hops``). Safe on cycles and self-loops.
 
     Breadth-first: each round joins the newest frontier to the edges and removes
     pairs already found, so a pair is first found at its shortest distance and the
-    loop ends when a round finds nothing new. Each round's result is checkpointed
+    loop ends when a round finds nothing new, after at most as many rounds as the
+    longest shortest path. Each round's result is checkpointed
     to the shared checkpoint folder, keeping plans short and surviving lost
     executors. ``direction='upstream'`` walks edges backwards.
     """
@@ -23,7 +24,7 @@ def transitive_closure(edges: DataFrame, src: str = "upstream", dst: str = "down
     e = edges.select(F.col(a).alias("_from"), F.col(b).alias("_to")).filter(F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct().checkpoint()
     frontier = e.select(F.col("_from").alias("root"), F.col("_to").alias("node"), F.lit(1).alias("hops")).checkpoint()
     found = frontier
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e, frontier["node"] == e["_from"]).select("root", F.col("_to").alias("node"), (F.col("hops") + 1).alias("hops"))
         new = step.select("root", "node", "hops").distinct().join(found.select("root", "node"), ["root", "node"], "left_anti").checkpoint()
         if new.isEmpty():
