@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.exact_dedup import exact_duplicates
 from docketry.llm.mixing import mix_sources
+from docketry.llm.token_files import read_token_files, write_token_files
+from docketry.llm.warc import capture_index, read_records, write_archives
+from docketry.llm.workspace import RunFolder
 from docketry.sources.tables import read_table
 
 
@@ -24,3 +29,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighing 1, 2 and 3 in turn, takes of every document."""
     weights = quality_weights(read_table(spark, data_dir, "labels"))
     return mix_sources(read_table(spark, data_dir, "documents"), quality_weight=weights).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def load_tokenizer(tokenizer_dir: str | None, name: str = "byte_bpe_50k.json") -> str:
+    """The content of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token-id files and report, from the files, each one's place and checksum."""
+    shards = write_token_files(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer_dir), end_id=0, run=RunFolder(spark, "token-files"))
+    return read_token_files(shards)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, merge their capture index and read every record back through it."""
+    run = RunFolder(spark, "page-archives")
+    return read_records(capture_index(write_archives(read_table(spark, data_dir, "pages"), run), run))
