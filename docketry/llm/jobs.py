@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.exact_dedup import exact_duplicates
 from docketry.llm.mixing import mix_sources
+from docketry.llm.near_dedup import near_duplicates
 from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.warc import capture_index, read_records, write_archives
 from docketry.llm.workspace import RunFolder
@@ -47,3 +48,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, merge their capture index and read every record back through it."""
     run = RunFolder(spark, "page-archives")
     return read_records(capture_index(write_archives(read_table(spark, data_dir, "pages"), run), run))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles, and the one that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=2, percent=80)
