@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.llm.chat import format_conversations, masked_text, read_turns, turns_as_tree
+from docketry.llm.decontamination import contamination
 from docketry.llm.exact_dedup import exact_duplicates
 from docketry.llm.mixing import mix_sources
 from docketry.llm.near_dedup import near_duplicates
@@ -53,3 +55,26 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles, and the one that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=2, percent=80)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a 13-word window of a benchmark item, and a digest of those items' ids."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format linear conversations and report, from the formatted text, digests of their turns and learned text."""
+    run = RunFolder(conversations.sparkSession, "chat")
+    messages = run.save(turns_as_tree(conversations), "messages")
+    formatted = run.save(format_conversations(messages, run), "formatted")
+    ids = messages.select("tree", "conv_id").distinct()
+    read = formatted.withColumn("turns", read_turns(F.col("formatted"))).withColumn("learned", masked_text(F.col("formatted"), F.col("loss_spans")))
+    turns = F.array_join(F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))), "")
+    return read.join(ids, "tree").select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
