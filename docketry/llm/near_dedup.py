@@ -8,8 +8,8 @@ candidate for each member and never all pairs. Every candidate is confirmed on
 the full shingle sets.
 
 Two members of a bucket can be similar though neither is similar to the centre.
-So members that are still apart after a round are compared with more and more of
-their bucket, and in the last round with all of it.
+So members that are still apart from most of their bucket after that are compared
+with all of it, in blocks, and only the links found leave the task.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from docketry.llm.workspace import RunFolder
 BANDS, BAND_BINS = 44, 6
 BINS = BANDS * BAND_BINS
 PROBES = 1024
-# Members that one is compared with in each round after the first.
-FANS = (8, 128, 1 << 40)
+# Bucket members that a task compares with as many others at a time.
+BLOCK = 512
 
 
 def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -104,14 +104,15 @@ def sketch_documents(texts: DataFrame, words_per_shingle: int) -> DataFrame:
 
 
 def shingle_sets(texts: DataFrame, words_per_shingle: int) -> DataFrame:
-    """The whole shingle set of every ``id``, as the bytes of its sorted hashes."""
+    """The whole shingle set of every ``id``, as the bytes of its sorted hashes, and those of its band keys."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py(), words_per_shingle).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            sets = [shingle_set(text.as_py(), words_per_shingle) for text in batch.column(1)]
+            columns = [pa.array([f(x).tobytes() for x in sets], pa.binary()) for f in (np.asarray, band_keys)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "shingles", "bands"])
 
-    return texts.mapInArrow(collect, "id long, shingles binary")
+    return texts.mapInArrow(collect, "id long, shingles binary, bands binary")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,22 +132,51 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sided.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def stray_pairs(members: DataFrame, components: DataFrame, fan: int, percent: int) -> DataFrame:
-    """Candidates among bucket members that are in different components.
+def links_apart(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket members that are still in different components.
 
     In each bucket the largest component is at home; every other member is a stray
-    and is compared with about ``fan`` members outside its component, chosen by
-    hash. A fan as large as the bucket compares it with all of them.
+    and is compared with all members outside its component. Strays and members
+    are dealt into blocks, so a task holds two blocks at a time however large the
+    bucket is, and only confirmed links leave it. A pair that meets in several
+    buckets is compared in the first.
     """
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    groups = placed.groupBy("key", "component").agg(F.count("*").alias("n_members"))
-    apart = groups.groupBy("key").agg(F.max_by("component", F.struct("n_members", "component")).alias("home"), F.count("*").alias("groups"), F.sum("n_members").alias("n_members"))
-    apart = apart.filter("groups > 1").select("key", "home", F.ceil(F.col("n_members") / fan).alias("lanes"))
-    placed = placed.join(apart, "key")
-    strays = placed.filter("component <> home").select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"), F.pmod(F.xxhash64("id", F.lit(fan)), "lanes").alias("lane"))
-    others = placed.select("key", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"), F.pmod(F.xxhash64("id"), "lanes").alias("lane"))
-    alike = (F.col("c_a") != F.col("c_b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    return strays.join(others, ["key", "lane"]).filter(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    groups = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+    apart = groups.groupBy("key").agg(F.max_by("component", F.struct("size", "component")).alias("home"), F.max("size").alias("at_home"), F.sum("size").alias("size"))
+    apart = apart.filter("at_home < size").select(
+        "key", "home", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), F.ceil((F.col("size") - F.col("at_home")) / BLOCK).cast("int").alias("stray_blocks"),
+    )
+    placed = placed.join(apart, "key").join(sets, "id")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    columns = ["key", "id", "component", "shingles", "bands"]
+    others = placed.select(*columns, F.lit(False).alias("stray"), own("blocks").alias("block"), every("stray_blocks").alias("stray_block"))
+    strays = placed.filter("component <> home").select(*columns, F.lit(True).alias("stray"), every("blocks").alias("block"), own("stray_blocks").alias("stray_block"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        key, stray = table["key"][0].as_py(), table["stray"].to_numpy()
+        ids, components = table["id"].to_numpy(), table["component"].to_numpy()
+        shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(x) for x in shingles])
+        bands = np.stack([np.frombuffer(x.as_buffer(), np.int64) for x in table["bands"]])
+        band = int(np.argmax(bands[0] == key))
+        links = []
+        for one in np.flatnonzero(stray):
+            alike = 100 * np.minimum(sizes, sizes[one]) >= percent * np.maximum(sizes, sizes[one])
+            there = np.flatnonzero(~stray & alike & (components != components[one]))
+            there = there[np.argmax(bands[there] == bands[one], axis=1) == band]
+            if len(there):
+                flat = np.concatenate([shingles[k] for k in there])
+                found = shingles[one][np.minimum(np.searchsorted(shingles[one], flat), sizes[one] - 1)] == flat
+                both = np.add.reduceat(found, np.cumsum([0, *sizes[there[:-1]]]), dtype=np.int64)
+                linked = there[100 * both >= percent * (sizes[there] + sizes[one] - both)]
+                linked = linked[np.unique(components[linked], return_index=True)[1]]  # one link joins two components
+                links += [(ids[one], ids[k]) for k in linked]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return others.unionByName(strays).groupBy("key", "block", "stray_block").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -165,24 +195,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Documents with equal sets need no comparison: the smallest id stands for all.
     worded = sketches.filter("n > 0 AND id IS NOT NULL")
     classes = run.save(worded.groupBy("set_hash").agg(F.min("id").alias("first"), F.max("n").alias("n")), "classes")
-    firsts = worded.join(classes.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"]).select("id", "n", F.explode("bands").alias("key"))
+    firsts = worded.join(classes.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"]).select("id", F.explode("bands").alias("key"))
     centres = firsts.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).filter("centre < last").drop("last")
-    members = run.save(firsts.join(centres, "key"), "bucket-members")
+    members = run.save(firsts.select("id", "key").join(centres, "key"), "bucket-members")
 
     wanted = members.select("id").distinct()
     sets = run.save(shingle_sets(texts.join(wanted, "id", "left_semi"), words_per_shingle).dropDuplicates(["id"]), "sets")
-    tested = run.save(members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "star-pairs")
-    links = run.save(confirm(tested, sets, percent), "star-links")
-    components = run.save(connected_components(links, run, "star-components"), "components")
-    for fan in FANS:
-        pairs = run.save(stray_pairs(members, components, fan, percent).join(tested, ["a", "b"], "left_anti"), f"pairs-{fan}")
-        if pairs.isEmpty():
-            continue
-        tested = tested.unionByName(pairs)
-        found = run.save(confirm(pairs, sets, percent), f"links-{fan}")
-        if not found.isEmpty():
-            known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-            components = run.save(connected_components(known.unionByName(found), run, f"components-{fan}"), f"components-{fan}")
+    stars = members.filter("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    components = connected_components(run.save(confirm(stars, sets, percent), "star-links"), run, "stars")
+    apart = run.save(links_apart(members.select("key", "id"), components, sets, percent), "links-apart")
+    known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    components = connected_components(known.unionByName(apart), run, "components")
 
     of_class = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select("set_hash", F.coalesce("component", "first").alias("component"))
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
