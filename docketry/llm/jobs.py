@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from docketry.llm.chat import format_conversations, masked_text, read_turns, turns_as_tree
 from docketry.llm.decontamination import contamination
 from docketry.llm.exact_dedup import exact_duplicates
+from docketry.llm.labelled import in_fold, learnable
+from docketry.llm.lm_scoring import domain_scores
 from docketry.llm.mixing import mix_sources
 from docketry.llm.near_dedup import near_duplicates
+from docketry.llm.quality import fit_quality, score_quality
 from docketry.llm.token_files import read_token_files, write_token_files
+from docketry.llm.toxicity import fit_toxicity, score_toxicity
 from docketry.llm.warc import capture_index, read_records, write_archives
 from docketry.llm.workspace import RunFolder
 from docketry.sources.tables import read_table
@@ -78,3 +82,27 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def with_prediction(scores: DataFrame, folds: int, held_out_fold: int, least: float = 0.3) -> DataFrame:
+    """Scores beside whether the document was held out from learning, and the label that they predict."""
+    held_out = in_fold(F.col("doc_id"), folds, held_out_fold)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from four of five folds of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return with_prediction(score_quality(docs, fit_quality(docs, learnable(labels, 5, 0))), 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from three of four folds of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return with_prediction(score_toxicity(docs, fit_toxicity(docs, learnable(labels, 4, 2))), 4, 2)
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document is like those labelled good than like the whole corpus."""
+    good = read_table(spark, data_dir, "labels").filter("quality = 1")
+    return domain_scores(read_table(spark, data_dir, "documents"), good)
