@@ -67,9 +67,9 @@ def check_null_share(df: DataFrame, col: str, check_name: str, max_share: float
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole in decimal arithmetic, rounded half away from zero to two places; NULL when whole is 0."""
-    exact = F.try_divide(F.lit(100).cast("decimal(38,0)") * part.cast("decimal(38,0)"), whole.cast("decimal(38,0)"))
-    return F.round(exact, 2).cast("double")
+    """100 * part / whole in whole numbers, rounded half up to two places; NULL when whole is 0."""
+    part, whole = part.cast("bigint"), whole.cast("bigint")
+    return F.call_function("div", part * 20000 + whole, F.nullif(whole * 2, F.lit(0).cast("bigint"))) / F.lit(100.0)
 
 
 def check_linkage(cases: DataFrame, defendants: DataFrame, plaintiffs: DataFrame, key: str = "row_id") -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketry.operators.quality import percent
+
 
 def category_counts(df: DataFrame, col: str, keep_null: bool = True, count_col: str = "case_count") -> DataFrame:
     """Rows per exact value of ``col``; NULL forms its own group unless dropped."""
@@ -17,13 +19,11 @@ def category_counts(df: DataFrame, col: str, keep_null: bool = True, count_col:
 def category_share(df: DataFrame, col: str, count_col: str = "case_count") -> DataFrame:
     """Count and percentage of the total per non-NULL value, to two decimals.
 
-    The percentage is computed in decimal arithmetic and rounded half away from
-    zero. The total is taken over the small grouped result only.
+    The total is taken over the small grouped result only.
     """
     counts = category_counts(df, col, keep_null=False, count_col=count_col)
     total = F.sum(count_col).over(Window.partitionBy())
-    exact = F.lit(100).cast("decimal(38,0)") * F.col(count_col).cast("decimal(38,0)") / total.cast("decimal(38,0)")
-    return counts.select(col, count_col, F.round(exact, 2).cast("double").alias("percentage"))
+    return counts.select(col, count_col, percent(F.col(count_col), total).alias("percentage"))
 
 
 def top_values(df: DataFrame, col: str, k: int, keep_null: bool, count_col: str = "case_count") -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docketry.sources.court_csv import NEVER_TOO_OLD
+
 QUERY_LOG_SCHEMA = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
@@ -28,7 +30,7 @@ QUERY_LOG_SCHEMA = T.StructType(
 
 
 def _entries(spark: SparkSession, folder: str, files_per_trigger: int) -> DataFrame:
-    log = spark.readStream.schema(QUERY_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    log = spark.readStream.schema(QUERY_LOG_SCHEMA).options(maxFilesPerTrigger=files_per_trigger, maxFileAge=NEVER_TOO_OLD).parquet(folder)
     return log.select("query_id", "ts", "user_id", "reads", "writes").dropDuplicates(["query_id"])
 
 
