@@ -160,8 +160,10 @@ def process_pending(
     cases = store.try_read(spark, CASES)
     done = store.try_read(spark, DONE_LOADS)
     pending = pending_loads(ledger, source, cases, load_id)
-    if done is not None and load_id is None:
-        unfinished = completed_loads(ledger).join(done, "load_id", "left_anti")
+    if load_id is None:
+        unfinished = completed_loads(ledger)
+        if done is not None:
+            unfinished = unfinished.join(done, "load_id", "left_anti")
         pending = pending.unionByName(unfinished).distinct()
     pending = pending.checkpoint()
 

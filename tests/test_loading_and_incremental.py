@@ -49,6 +49,16 @@ def test_incremental_processing_reruns_add_nothing(spark, sf001):
     assert second.defendants.count() == first["defendants"]
 
 
+def test_a_run_stopped_after_its_cases_still_adds_all_parties(spark, sf001):
+    b = court_jobs.run_batch(spark, sf001)
+    whole = incremental.process_pending(spark, b.store, b.load.source, b.lookup, b.load.ledger, "broad", "2025-01-01")
+    stopped = TableStore(new_run_dir(spark, "stopped-run"))
+    stopped.append(whole.cases, incremental.CASES)
+    resumed = incremental.process_pending(spark, stopped, b.load.source, b.lookup, b.load.ledger, "broad", "2025-01-01")
+    for one, other in ((whole.cases, resumed.cases), (whole.defendants, resumed.defendants), (whole.plaintiffs, resumed.plaintiffs)):
+        assert one.count() == other.count() and one.exceptAll(other.select(one.columns)).isEmpty()
+
+
 def test_strict_cases_are_known_subtypes_of_broad_ids(spark, sf001):
     strict = court_jobs.incremental_cases_strict(spark, sf001)
     broad = court_jobs.incremental_cases_broad(spark, sf001)
