@@ -7,7 +7,8 @@ value, which needs ``spark.sql.variant.allowDuplicateKeys`` (see
 :func:`allow_duplicate_keys`).
 
 Spark's parser stops after the first complete value, so the text is wrapped as
-``[text,0]``: it is valid exactly when that parses to a two-element array.
+``[text,hash]``: it is valid exactly when that parses to an array of two elements,
+the second being the text's own hash, which no text can supply itself.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 def strict_json(c: Column) -> Column:
     """Variant of the text when it is one valid JSON value, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), F.xxhash64(c).cast("string"), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(items) == 2, F.variant_get(wrapped, "$[0]", "variant"))
+    whole = (F.array_size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(c))
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:

@@ -187,7 +187,10 @@ def check_unique_keys(spark, data_dir):
     from docketry.plans import court_jobs
 
     lookup = curation.clean_lookup(_t(spark, data_dir, "case_type_lookup"), BATCH_AS_OF)
-    cases = court_jobs.final_cases(spark, data_dir)
+    try:
+        cases = [quality.unique_key_violations(court_jobs.final_cases(spark, data_dir), "final_cases", "row_id", [F.col("row_id")])]
+    except curation.LookupKeyError:  # the lookup's own violations, listed below, leave no final cases to check
+        cases = []
     return quality.union_all(
         [
             quality.unique_key_violations(_t(spark, data_dir, "policy_register"), "policy_register", "lower(policy_name)", [F.lower("policy_name")]),
@@ -196,6 +199,6 @@ def check_unique_keys(spark, data_dir):
                 _t(spark, data_dir, "steward_roster"), "steward_roster", "lower(email)", [F.lower("email")], F.col("email").isNotNull()
             ),
             quality.unique_key_violations(lookup, "case_types", "case_type|subtype", [F.col("case_type"), F.col("subtype")]),
-            quality.unique_key_violations(cases, "final_cases", "row_id", [F.col("row_id")]),
+            *cases,
         ]
     )

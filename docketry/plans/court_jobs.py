@@ -53,41 +53,36 @@ class CourtBatch:
     lookup: DataFrame
 
 
-def run_batch(spark: SparkSession, data_dir: str, as_of=BATCH_AS_OF, with_lookup: bool = True) -> CourtBatch:
-    """Load the lookup and the landed files of ``data_dir`` into a new store."""
+def run_batch(spark: SparkSession, data_dir: str, as_of=BATCH_AS_OF, with_lookup: bool = True, store_source: bool = True) -> CourtBatch:
+    """Load the lookup and the landed files of ``data_dir`` into a new store.
+
+    Reports pass ``store_source=False``: they read the batch's source rows straight
+    from the landed records, and no copy of them is written.
+    """
     store = TableStore(new_run_dir(spark, "court"))
     lookup = None
     if with_lookup:
         lookup = curation.load_case_types(spark, read_table(spark, data_dir, "case_type_lookup"), store, as_of)
-    load = loading.load_court_files(
-        spark,
-        read_table(spark, data_dir, "court_records"),
-        read_table(spark, data_dir, "landed_files"),
-        read_table(spark, data_dir, "load_ledger"),
-        store,
-        as_of,
-    )
+    tables = [read_table(spark, data_dir, name) for name in ("court_records", "landed_files", "load_ledger")]
+    load = loading.load_court_files(spark, *tables, store, as_of) if store_source else loading.stage_court_files(*tables, as_of)
     return CourtBatch(store, load, lookup)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[CourtBatch, DataFrame]:
-    b = run_batch(spark, data_dir)
+    b = run_batch(spark, data_dir, store_source=False)
     return b, curation.label_cases(b.load.source, b.lookup)
 
 
 def _final(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     allow_duplicate_keys(spark)
-    b, labelled = _labelled(spark, data_dir)
+    _, labelled = _labelled(spark, data_dir)
     if which == curation.FINAL_CASES:
-        df = curation.final_cases(labelled)
-    else:
-        df = curation.final_parties(labelled, "defendant" if which == curation.FINAL_DEFENDANTS else "plaintiff")
-    b.store.overwrite(df, which)
-    return b.store.read(spark, which)
+        return curation.final_cases(labelled)
+    return curation.final_parties(labelled, "defendant" if which == curation.FINAL_DEFENDANTS else "plaintiff")
 
 
-def _rebuilt(spark: SparkSession, data_dir: str) -> tuple[CourtBatch, curation.CurationOutputs]:
-    b = run_batch(spark, data_dir)
+def _rebuilt(spark: SparkSession, data_dir: str, store_source: bool = False) -> tuple[CourtBatch, curation.CurationOutputs]:
+    b = run_batch(spark, data_dir, store_source=store_source)
     return b, curation.rebuild(spark, b.load.source, b.lookup, b.store)
 
 
@@ -101,7 +96,7 @@ def court_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provenance stamped on each loaded record."""
-    src = run_batch(spark, data_dir, with_lookup=False).load.source
+    src = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.source
     return src.select("file_name", "row_num", "load_id", "source_id", "loaded_at")
 
 
@@ -168,7 +163,7 @@ def categorize_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows cleaned as the incremental procedures clean them."""
-    src = run_batch(spark, data_dir, with_lookup=False).load.source
+    src = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.source
     cleaned = normalize_nulls(src, CSV_FIELDS, PROCEDURE_SENTINELS, PROCEDURE_NULL_EXEMPT)
     return cleaned.select("source_id", *CSV_FIELDS)
 
@@ -189,7 +184,7 @@ def rescue_other_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_filing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = run_batch(spark, data_dir, with_lookup=False).load.source
+    src = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.source
     return src.select("source_id", "filing_date", curation.parse_filing_date(F.col("filing_date")).alias("file_date"))
 
 
@@ -215,7 +210,7 @@ def final_plaintiffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_party_json(spark: SparkSession, data_dir: str) -> DataFrame:
     allow_duplicate_keys(spark)
-    src = run_batch(spark, data_dir, with_lookup=False).load.source
+    src = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.source
     return json_kinds(src.select("source_id", "defendant", "plaintiff"), ["defendant", "plaintiff"]).select(
         "source_id", "defendant_kind", "plaintiff_kind"
     )
@@ -223,7 +218,7 @@ def parse_party_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _defendant_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     allow_duplicate_keys(spark)
-    src = run_batch(spark, data_dir, with_lookup=False).load.source
+    src = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.source
     return explode_json(src.select("source_id", "defendant"), "defendant", "position", "element")
 
 
@@ -313,27 +308,25 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _status_report(ledger: DataFrame) -> DataFrame:
-    secs = F.when(
-        F.col("load_completed_at").isNotNull() & F.col("load_started_at").isNotNull(),
-        F.unix_micros(F.col("load_completed_at").cast("timestamp")) - F.unix_micros(F.col("load_started_at").cast("timestamp")),
-    )
+    # Both are wall-clock times without a zone, so the session's zone must not matter.
+    seconds = (F.col("load_completed_at") - F.col("load_started_at")).cast("interval second").cast("bigint")
     return ledger.select(
         "file_name",
         "rows_loaded",
         "load_status",
-        F.when(secs.isNotNull(), (secs / F.lit(1_000_000)).cast("bigint")).alias("duration_seconds"),
+        seconds.alias("duration_seconds"),
         "error_message",
         "load_started_at",
     )
 
 
 def load_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = run_batch(spark, data_dir, with_lookup=False).load.ledger
+    ledger = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.ledger
     return _status_report(ledger).orderBy(F.col("load_started_at").desc_nulls_last(), "file_name").drop("load_started_at")
 
 
 def failed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = run_batch(spark, data_dir, with_lookup=False).load.ledger
+    ledger = run_batch(spark, data_dir, with_lookup=False, store_source=False).load.ledger
     failed = _status_report(ledger).filter(F.col("load_status") == STATUS_FAILED)
     return failed.orderBy(F.col("load_started_at").desc_nulls_last(), "file_name").drop("load_started_at")
 
@@ -346,7 +339,7 @@ def court_load_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     b, out = _rebuilt(spark, data_dir)
     src = b.load.source
-    files = src.groupBy("file_name").agg(F.count(F.lit(1)).alias("source_rows"))
+    files = b.load.stats.filter("bad_records = 0").select("file_name", F.col("total_records").alias("source_rows"))
     ids = src.select("file_name", F.col("id").cast("bigint").alias("row_id")).distinct()
     case_n = out.final_cases.filter(F.col("row_id").isNotNull()).groupBy("row_id").agg(F.count(F.lit(1)).alias("c"))
     def_n = out.final_defendants.filter(F.col("row_id").isNotNull()).groupBy("row_id").agg(F.count(F.lit(1)).alias("d"))
@@ -394,7 +387,7 @@ def _row_count(df: DataFrame) -> DataFrame:
 
 def loader_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole loader: lookup, files, final tables and the five load metrics."""
-    b, out = _rebuilt(spark, data_dir)
+    b, out = _rebuilt(spark, data_dir, store_source=True)
     return reports.metrics_as_text(
         {
             "Files Loaded": b.load.ledger.filter(F.col("load_status") == STATUS_COMPLETED).agg(F.count(F.lit(1))),

@@ -18,7 +18,7 @@ CURATED_SCHEMA = "curated"
 
 
 def _curated(spark: SparkSession, data_dir: str):
-    b = run_batch(spark, data_dir)
+    b = run_batch(spark, data_dir, store_source=False)
     out = curation.rebuild(spark, b.load.source, b.lookup, b.store)
     tables = {
         SOURCE_TABLE: b.load.source,

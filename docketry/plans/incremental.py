@@ -177,7 +177,7 @@ def process_pending(
     for table, col in ((DEFENDANTS, "defendant"), (PLAINTIFFS, "plaintiff")):
         before = _count_rows(store, spark, table, pending)
         parties = incremental_parties(rows, col).withColumn("processed_at", timestamp_ntz_lit(as_of))
-        store.overwrite_partitions(parties, table, "load_id")
+        store.replace_partitions(parties, table, pending.select("load_id"))
         counts[table] = _count_rows(store, spark, table, pending) - before
     store.append(pending.select("load_id"), DONE_LOADS)
 

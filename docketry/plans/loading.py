@@ -149,13 +149,29 @@ def stamp_provenance(records: DataFrame, accepted: DataFrame, as_of, id_base: in
 
 @dataclass
 class CourtLoad:
-    """Result of one load batch: the written source table, ledger and file statistics."""
+    """Result of one load batch: the source table, ledger and file statistics."""
 
     source: DataFrame
     ledger: DataFrame
     stats: DataFrame
 
 
+def stage_court_files(
+    records: DataFrame, landed: DataFrame, prior_ledger: DataFrame, as_of, glob: str = EXPORT_FILE_GLOB, id_base: int = 0
+) -> CourtLoad:
+    """One batch of landed export files as it would be loaded, with nothing stored.
+
+    Records and malformed records are counted per file, and the next ledger is
+    cut from its lineage, fixing the load ids. The source rows stay a plan over
+    ``records``, so a report over them scans only the columns it needs.
+    """
+    stats = file_record_stats(records, landed, glob).checkpoint()
+    ledger = next_ledger(prior_ledger, stats, as_of).select(*LEDGER_COLUMNS).checkpoint()
+    accepted = ledger.filter(F.col("load_status") == STATUS_COMPLETED).join(stats.select("file_name"), "file_name", "left_semi")
+    numbered = records.withColumn("seq", F.monotonically_increasing_id())
+    return CourtLoad(stamp_provenance(numbered, accepted, as_of, id_base), ledger, stats)
+
+
 def load_court_files(
     spark: SparkSession,
     records: DataFrame,
@@ -167,32 +183,21 @@ def load_court_files(
 ) -> CourtLoad:
     """Load one batch of landed export files into ``store``.
 
-    1. Count records and malformed records per landed export file.
-    2. Compute the next ledger and cut its lineage, fixing the load ids.
-    3. Write the accepted files' records, partitioned by ``load_id``; a reloaded
-       file replaces its own partition only.
-    4. Write the ledger last.
+    The accepted files' records are written partitioned by ``load_id``. Each landed
+    file replaces its own partition only, which ends up empty when the file is now
+    rejected or has no records. The ledger is written last.
     """
-    stats = file_record_stats(records, landed, glob).checkpoint()
-    ledger = next_ledger(prior_ledger, stats, as_of).checkpoint()
-
-    accepted = ledger.filter(F.col("load_status") == STATUS_COMPLETED).join(
-        stats.select("file_name"), "file_name", "left_semi"
-    )
     existing = store.try_read(spark, SOURCE_TABLE)
-    id_base = 0
-    if existing is not None:
-        top = existing.agg(F.max("source_id")).first()[0]
-        id_base = 0 if top is None else top + 1
+    top = None if existing is None else existing.agg(F.max("source_id")).first()[0]
+    staged = stage_court_files(records, landed, prior_ledger, as_of, glob, 0 if top is None else top + 1)
 
-    numbered = records.withColumn("seq", F.monotonically_increasing_id())
-    source = stamp_provenance(numbered, accepted, as_of, id_base)
-    store.overwrite_partitions(source, SOURCE_TABLE, "load_id")
-    store.overwrite(ledger.select(*LEDGER_COLUMNS), LEDGER_TABLE)
+    emptied = staged.ledger.filter("rows_loaded = 0").join(staged.stats.select("file_name"), "file_name", "left_semi")
+    store.replace_partitions(staged.source, SOURCE_TABLE, emptied.select("load_id"))
+    store.overwrite(staged.ledger, LEDGER_TABLE)
     return CourtLoad(
         source=store.read(spark, SOURCE_TABLE)
         .withColumn("load_id", F.col("load_id").cast("bigint"))
         .select(*SOURCE_COLUMNS),
         ledger=store.read(spark, LEDGER_TABLE),
-        stats=stats,
+        stats=staged.stats,
     )

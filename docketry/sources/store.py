@@ -6,6 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Marks the one row of a partition that a later write has emptied.
+EMPTIED = "_emptied"
+# How Spark reports a missing folder, and one without any data file.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 @dataclass(frozen=True)
@@ -18,24 +24,35 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+        df = spark.read.parquet(self.path(table))
+        return df.filter(~F.col(EMPTIED)).drop(EMPTIED) if EMPTIED in df.columns else df
 
     def try_read(self, spark: SparkSession, table: str) -> DataFrame | None:
-        """The table, or None when it has never been written."""
+        """The table, or None when it has never been written. Any other failure is raised."""
         try:
-            return spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return None
+            return self.read(spark, table)
+        except AnalysisException as error:
+            if error.getCondition() in NOT_WRITTEN:
+                return None
+            raise
 
     def overwrite(self, df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
 
-    def overwrite_partitions(self, df: DataFrame, table: str, by: str) -> None:
-        """Replace only the partitions of ``by`` present in ``df``."""
+    def replace_partitions(self, df: DataFrame, table: str, emptied: DataFrame) -> None:
+        """Replace the partitions present in ``df``, and empty those that only ``emptied`` lists.
+
+        The one column of ``emptied`` is the partition key. Spark replaces a partition
+        only when it gets a row, so each listed one gets a marked row that ``read`` leaves out.
+        """
+        (key,) = emptied.columns
+        marks = emptied.distinct().withColumn(EMPTIED, F.lit(True))
         (
-            df.write.mode("overwrite")
+            df.withColumn(EMPTIED, F.lit(False))
+            .unionByName(marks, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
+            .partitionBy(key)
             .parquet(self.path(table))
         )
 
