@@ -1,94 +1,152 @@
 """Choosing documents near a target domain by cross-entropy difference (Moore and Lewis, 2010).
 
-Two character 4-gram models, one of the target documents and one of the whole
-corpus, share an alphabet of 32 symbols. There are 2**20 possible 4-grams, so a
-model has the same exact size for any corpus, and every document is counted.
+Words and word pairs are counted in the target documents and in the whole corpus,
+over one vocabulary that holds all of them. Documents are dealt into blocks. A
+block asks once for each word or pair that it has, however many of its documents
+share it, and is told how often the target and the corpus have it. So neither the
+vocabulary nor a very common word has to fit one task.
 """
 
 from __future__ import annotations
 
-import string
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.llm.shared_files import attempt_name, map_file, open_output
+from docketry.llm.toxicity import pair_hashes
 from docketry.llm.workspace import RunFolder
 
-ORDER, BITS = 4, 5
-GRAMS = 1 << (ORDER * BITS)
-# Letters without case, then: blank, line end, digit, sentence end, other ASCII, non-ASCII.
-SYMBOLS = np.full(256, 30, np.int32)
-SYMBOLS[128:] = 31
-for _symbol, _bytes in enumerate([*zip(string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), strict=True), b" \t", b"\r\n\v\f", string.digits.encode(), b".!?"]):
-    SYMBOLS[list(_bytes)] = _symbol
-# How many characters' worth of belief each shorter context has.
-PRIOR = 5.0
+# Scripts written without blanks, of which each character counts as a word.
+UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\x00-\x2f\x3a-\x60\x7b-\xa0\s -⁯　-〿＀-／{UNSPACED}]+")
+# Bytes of text in a block, and for each range of hashes that is counted at a time.
+BLOCK_BYTES = 16 << 20
 
 
-def grams(text: str | None) -> np.ndarray:
-    """The 4-gram that ends at each character of a whole text, begun with three line ends."""
-    symbols = SYMBOLS[np.frombuffer(b"\n" * (ORDER - 1) + (text or "").encode("utf-8", "surrogatepass"), np.uint8)]
-    size = len(symbols) - ORDER + 1
-    return sum(symbols[k : k + size] << (BITS * (ORDER - 1 - k)) for k in range(ORDER))
+def n_grams(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of a whole text, then of each word with the one before it."""
+    words = WORD.findall((text or "").lower())
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, ("", *words)), np.uint64, len(words) + 1)
+    return np.concatenate([hashes[1:], pair_hashes(hashes)])
 
 
-def count_grams(docs: DataFrame, run: RunFolder) -> DataFrame:
-    """How often each 4-gram occurs in target documents and in all; ``docs`` has ``text`` and ``is_target``."""
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all their second ones and so on, which compresses well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, everything = np.zeros(GRAMS, np.int64), np.zeros(GRAMS, np.int64)
+
+def unpack(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel() for x in column])
+
+
+def write_blocks(texts: DataFrame, run: RunFolder) -> DataFrame:
+    """Files of about BLOCK_BYTES of whole documents: ``block`` (file name) and ``bytes``."""
+    folder = f"{run.path}/text-blocks"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close() -> pa.RecordBatch:
+            name = attempt_name("block", ".parquet")
+            with open_output(folder, name) as file:
+                pq.write_table(pa.Table.from_batches(held).combine_chunks(), file, compression="zstd")
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size], pa.int64())], names=["block", "bytes"])
+
+        held, size = [], 0
         for batch in batches:
-            for text, is_target in zip(batch.column(0), batch.column(1), strict=True):
-                found, times = np.unique(grams(text.as_py()), return_counts=True)
-                everything[found] += times
-                if is_target.as_py():
-                    target[found] += times
-        seen = np.flatnonzero(everything)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(target[seen]), pa.array(everything[seen])], names=["gram", "target", "everything"])
+            for k in range(len(batch)):
+                held.append(batch.slice(k, 1))
+                size += held[-1].column("text").nbytes
+                if size >= BLOCK_BYTES:
+                    yield close()
+                    held, size = [], 0
+        if held:
+            yield close()
+
+    return run.save(texts.mapInArrow(write, "block string, bytes long"), "blocks")
 
-    counts = docs.select("text", "is_target").mapInArrow(count, "gram int, target long, everything long")
-    return run.save(counts.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("everything").alias("everything")), "gram-counts")
 
+def block_counts(folder: str, blocks: DataFrame, bits: int) -> DataFrame:
+    """What each block has in each of ``2**bits`` ranges of hashes.
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Nats that each 4-gram's last character costs, each context smoothed by the next shorter one."""
-    p = np.full(1 << BITS, 1 / (1 << BITS))
-    for order in range(1, ORDER + 1):
-        n = counts.reshape(-1, 1 << (order * BITS)).sum(0).reshape(-1, 1 << BITS)
-        backoff = np.tile(p, len(n) // max(1, len(p) >> BITS)).reshape(n.shape) if order > 1 else p[None]
-        p = ((n + PRIOR * backoff) / (n.sum(1, keepdims=True) + PRIOR)).ravel()
-    return -np.log(p).astype(np.float32)
+    ``grams`` are distinct and sorted; ``everything`` and ``target`` say how often
+    all documents of the block and its target documents have each one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (x.as_py() for batch in batches for x in batch.column(0)):
+            docs = pq.read_table(pa.BufferReader(map_file(folder, name)))
+            found = [n_grams(text.as_py()) for text in docs["text"]]
+            grams, everything = np.unique(np.concatenate(found), return_counts=True)
+            near, times = np.unique(np.concatenate([x for x, is_target in zip(found, docs["is_target"], strict=True) if is_target.as_py()] or [grams[:0]]), return_counts=True)
+            target = np.zeros(len(grams), np.int64)
+            target[np.searchsorted(grams, near)] = times
+            cuts = np.searchsorted(grams, np.array([k << (64 - bits) for k in range(1, 1 << bits)], np.uint64))
+            for k, parts in enumerate(zip(*(np.split(x, cuts) for x in (grams, everything, target)), strict=True)):
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([name]), *(pa.array([pack(x)], pa.binary()) for x in parts)], names=["range", "block", "grams", "everything", "target"])
+
+    return blocks.select("block").mapInArrow(count, "range int, block string, grams binary, everything binary, target binary")
+
+
+def add_up(counts: pa.Table) -> pa.Table:
+    """For one range, the counts of all blocks together, told to each block in the order of its own grams.
+
+    The first row also has the sums over the range, and how many different grams the target has.
+    """
+    grams, at = np.unique(unpack(counts["grams"]), return_inverse=True)
+    everything, target = (np.bincount(at, unpack(counts[c]), len(grams)).astype(np.int64) for c in ("everything", "target"))
+    cuts = np.cumsum([len(x.as_buffer()) // 8 for x in counts["grams"]])[:-1]
+    told = [pa.array([pack(x[part]) for part in np.split(at, cuts)], pa.binary()) for x in (everything, target)]
+    sums = [pa.array([int(x), *[0] * (len(counts) - 1)], pa.int64()) for x in (everything.sum(), target.sum(), np.count_nonzero(target))]
+    return pa.table([counts["range"], counts["block"], *told, *sums], names=["range", "block", "everything", "target", "n_everything", "n_target", "n_kinds"])
+
+
+def target_share(n_target: int, n_kinds: int) -> float:
+    """How far the target's own frequencies are believed, by how often it still shows new grams (Witten and Bell, 1991)."""
+    return n_target / (n_target + n_kinds) if n_target else 0.0
 
 
 def domain_scores(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """How much more each document is like the target documents than like the corpus.
 
     ``target_ids`` has the ids of the target documents. Returns ``id_col``,
-    ``n_symbols``, ``target_loss`` and ``corpus_loss`` (nats per byte) and ``score``,
-    the second loss less the first: above 0 for documents nearer to the target. An
-    empty or NULL text has losses and a score of 0.
+    ``n_words``, ``target_loss`` and ``corpus_loss`` (nats per word or pair) and
+    ``score``, the second loss less the first: above 0 for documents nearer to the
+    target. A target document is held against the other target documents, so that
+    it does not score high for being its own model. A text without words has losses
+    and a score of 0.
     """
     run = RunFolder(docs.sparkSession, "domain-scores")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     targets = run.save(target_ids.select(F.col(id_col).cast("long").alias("id"), F.lit(True).alias("is_target")).distinct(), "targets")
-    counted = count_grams(texts.join(targets, "id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target")), run)
-    table = counted.toArrow()  # GRAMS rows at most
-    models = []
-    for column in ("target", "everything"):
-        counts = np.zeros(GRAMS)
-        counts[table["gram"].to_numpy()] = table[column].to_numpy()
-        models.append(losses(counts))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, everything = shared.value
-        for batch in batches:
-            found = [grams(text.as_py()) for text in batch.column(1)]
-            near, far = ([float(model[g].mean(dtype=float)) if len(g) else 0.0 for g in found] for model in (target, everything))
-            columns = [pa.array([len(g) for g in found], pa.int64()), pa.array(near), pa.array(far), pa.array([b - a for a, b in zip(near, far, strict=True)], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[id_col, "n_symbols", "target_loss", "corpus_loss", "score"])
-
-    return texts.mapInArrow(score, f"`{id_col}` long, n_symbols long, target_loss double, corpus_loss double, score double")
+    blocks = write_blocks(texts.join(targets, "id", "left").select("id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target")), run)
+    folder = f"{run.path}/text-blocks"
+    n_blocks, size = blocks.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    counts = block_counts(folder, blocks.repartition(max(1, n_blocks)), max(1, (size // BLOCK_BYTES).bit_length()))
+    told = run.save(counts.groupBy("range").applyInArrow(add_up, "range int, block string, everything binary, target binary, n_everything long, n_target long, n_kinds long"), "counts")
+    n_everything, n_target, n_kinds = (x or 0 for x in told.agg(F.sum("n_everything"), F.sum("n_target"), F.sum("n_kinds")).first())
+    believed = target_share(n_target, n_kinds)
+
+    def score(answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("range")
+        docs = pq.read_table(pa.BufferReader(map_file(folder, answers["block"][0].as_py())))
+        found = [n_grams(text.as_py()) for text in docs["text"]]
+        at = np.unique(np.concatenate(found), return_inverse=True)[1]
+        far, near = unpack(answers["everything"]) / max(1, n_everything), unpack(answers["target"]).astype(float)
+        losses = np.zeros((2, len(found)))
+        for k, (grams, is_target) in enumerate(zip(np.split(at, np.cumsum([len(x) for x in found])[:-1]), docs["is_target"], strict=True)):
+            if len(grams):
+                kinds, times = np.unique(grams, return_counts=True)
+                own = times if is_target.as_py() else 0
+                others = n_target - np.sum(own)
+                share = believed if others else 0.0
+                p = share * (near[kinds] - own) / max(1, others) + (1 - share) * far[kinds]
+                losses[:, k] = -(times @ np.log(p)) / len(grams), -(times @ np.log(far[kinds])) / len(grams)
+        return pa.table([docs["id"], pa.array([len(x) // 2 for x in found], pa.int64()), *map(pa.array, losses), pa.array(losses[1] - losses[0])], names=[id_col, "n_words", "target_loss", "corpus_loss", "score"])
+
+    return told.select("range", "block", "everything", "target").groupBy("block").applyInArrow(score, f"`{id_col}` long, n_words long, target_loss double, corpus_loss double, score double")

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from docketry.llm.chat import format_conversations, masked_text, read_turns
 from docketry.llm.decontamination import contamination
 from docketry.llm.exact_dedup import exact_duplicates
 from docketry.llm.labelled import in_fold
-from docketry.llm.lm_scoring import GRAMS, domain_scores, losses
+from docketry.llm.lm_scoring import domain_scores, n_grams, target_share
 from docketry.llm.merging import first_line_from, merge_sorted
 from docketry.llm.mixing import mix_sources
 from docketry.llm.near_dedup import near_duplicates
@@ -206,5 +207,30 @@ def test_target_documents_score_higher(spark, docs):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.score for r in domain_scores(table, table.filter("doc_id % 4 = 1")).collect()}
     assert min(found[k] for k in range(1, 20, 2)) > 0 > max(found[k] for k in range(0, 20, 2)) and found[20] == found[21] == 0
-    counts = np.random.default_rng(0).integers(0, 9, GRAMS)
-    assert np.exp(-losses(counts)).reshape(-1, 32).sum(1) == pytest.approx(1, abs=1e-4)
+
+
+def test_scores_tell_words_apart_in_any_script(spark):
+    # Made-up texts: within each pair of lines, only the words differ, not the kinds of characters.
+    near = ["суд решил дело сегодня", "法院今天作出判决", "το δικαστήριο αποφάσισε σήμερα", "case 1234 was heard"]
+    far = ["кот выпил молоко вчера", "小猫昨晚喝了牛奶", "η γάτα ήπιε γάλα χθες", "case 9876 was heard"]
+    rows = [(k, (near if k % 2 else far)[k // 2 % 4]) for k in range(48)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in domain_scores(table, table.filter("doc_id % 2 = 1 AND doc_id < 32")).collect()}
+    assert len(found) == 48 and min(found[k].score for k in range(1, 48, 2)) > max(found[k].score for k in range(0, 48, 2))
+
+
+def test_scores_equal_frequencies_counted_at_once(spark, docs, rows, nothing):
+    texts, targets = {r[0]: n_grams(r[1]).tolist() for r in rows}, {r[0] for r in rows if r[0] % 3 == 0}
+    everything, target = Counter(g for t in texts.values() for g in t), Counter(g for k in targets for g in texts[k])
+    share = target_share(target.total(), len(target))
+    mixed = {g: share * target[g] / target.total() + (1 - share) * n / everything.total() for g, n in everything.items()}
+    assert sum(mixed.values()) == pytest.approx(1)
+    found = {r.doc_id: r for r in domain_scores(docs, docs.filter("doc_id % 3 = 0")).collect()}
+    assert found.keys() == texts.keys()
+    for k, grams in texts.items():
+        own = Counter(grams if k in targets else [])
+        p = [share * (target[g] - own[g]) / (target.total() - own.total()) + (1 - share) * everything[g] / everything.total() for g in grams]
+        assert found[k].target_loss == pytest.approx(-np.mean(np.log(p)) if grams else 0)
+        assert found[k].corpus_loss == pytest.approx(-np.mean([np.log(everything[g] / everything.total()) for g in grams]) if grams else 0)
+    assert domain_scores(nothing, nothing).count() == 0
+    assert all(r.score == pytest.approx(0) for r in domain_scores(docs, nothing).collect())
