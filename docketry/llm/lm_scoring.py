@@ -27,7 +27,7 @@ from docketry.llm.workspace import RunFolder
 UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{UNSPACED}]|[^\x00-\x2f\x3a-\x60\x7b-\xa0\s -⁯　-〿＀-／{UNSPACED}]+")
 # Bytes of text in a block, and for each range of hashes that is counted at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES, RANGE_BYTES = 6 << 20, 16 << 20
 
 
 def n_grams(text: str | None) -> np.ndarray:
@@ -127,7 +127,7 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id"
     blocks = write_blocks(texts.join(targets, "id", "left").select("id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target")), run)
     folder = f"{run.path}/text-blocks"
     n_blocks, size = blocks.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    counts = block_counts(folder, blocks.repartition(max(1, n_blocks)), max(1, (size // BLOCK_BYTES).bit_length()))
+    counts = block_counts(folder, blocks.repartition(max(1, n_blocks)), max(1, (size // RANGE_BYTES).bit_length()))
     told = run.save(counts.groupBy("range").applyInArrow(add_up, "range int, block string, everything binary, target binary, n_everything long, n_target long, n_kinds long"), "counts")
     n_everything, n_target, n_kinds = (x or 0 for x in told.agg(F.sum("n_everything"), F.sum("n_target"), F.sum("n_kinds")).first())
     believed = target_share(n_target, n_kinds)
@@ -136,10 +136,12 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id"
         answers = answers.sort_by("range")
         docs = pq.read_table(pa.BufferReader(map_file(folder, answers["block"][0].as_py())))
         found = [n_grams(text.as_py()) for text in docs["text"]]
+        sizes = np.array([len(x) for x in found])
         at = np.unique(np.concatenate(found), return_inverse=True)[1]
+        del found
         far, near = unpack(answers["everything"]) / max(1, n_everything), unpack(answers["target"]).astype(float)
-        losses = np.zeros((2, len(found)))
-        for k, (grams, is_target) in enumerate(zip(np.split(at, np.cumsum([len(x) for x in found])[:-1]), docs["is_target"], strict=True)):
+        losses = np.zeros((2, len(sizes)))
+        for k, (grams, is_target) in enumerate(zip(np.split(at, np.cumsum(sizes)[:-1]), docs["is_target"], strict=True)):
             if len(grams):
                 kinds, times = np.unique(grams, return_counts=True)
                 own = times if is_target.as_py() else 0
@@ -147,6 +149,6 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id"
                 share = believed if others else 0.0
                 p = share * (near[kinds] - own) / max(1, others) + (1 - share) * far[kinds]
                 losses[:, k] = -(times @ np.log(p)) / len(grams), -(times @ np.log(far[kinds])) / len(grams)
-        return pa.table([docs["id"], pa.array([len(x) // 2 for x in found], pa.int64()), *map(pa.array, losses), pa.array(losses[1] - losses[0])], names=[id_col, "n_words", "target_loss", "corpus_loss", "score"])
+        return pa.table([docs["id"], pa.array(sizes // 2, pa.int64()), *map(pa.array, losses), pa.array(losses[1] - losses[0])], names=[id_col, "n_words", "target_loss", "corpus_loss", "score"])
 
     return told.select("range", "block", "everything", "target").groupBy("block").applyInArrow(score, f"`{id_col}` long, n_words long, target_loss double, corpus_loss double, score double")
