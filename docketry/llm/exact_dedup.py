@@ -1,10 +1,12 @@
 """Exact de-duplication over an extendible-hash index of the distinct texts.
 
-The index has one entry for each distinct text. A directory over the leading
-bits of the text hash names the bucket of every entry; a bucket that holds too
-many entries is split by one more bit, which doubles the directory. Buckets are
-written in key order to shared files. Texts are grouped by their bytes, so two
-texts whose hashes collide keep separate entries, chained under that hash.
+A directory over the leading bits of the text hash is built from the distinct
+hashes; a bucket that holds too many is split by one more bit, which doubles the
+directory. Every text then goes to the bucket that the directory names, and is
+compared by its bytes with those of the same bucket and hash. So the index has one
+entry for each distinct text, and two texts whose hashes collide keep separate
+entries, chained under that hash. Buckets are written in key order to shared files,
+and documents are looked up by bucket.
 """
 
 from __future__ import annotations
@@ -43,22 +45,26 @@ def bucket_directory(entries: DataFrame, bucket_rows: int, run: RunFolder) -> Da
     return cells.select("cell", bucket.alias("bucket"), "depth")
 
 
-def text_index(texts: DataFrame, bucket_rows: int, run: RunFolder) -> DataFrame:
-    """The index over ``id`` and ``text``: one entry for each distinct text, in bucket files.
+def place(texts: DataFrame, directory: DataFrame) -> DataFrame:
+    """Adds ``hash`` and the ``bucket`` that the directory names for it."""
+    hashed = texts.withColumn("hash", F.xxhash64("text")).withColumn("cell", _cell("hash", MAX_DEPTH))
+    return hashed.join(F.broadcast(directory.select("cell", "bucket")), "cell").drop("cell")  # 2**MAX_DEPTH rows at most
+
+
+def text_index(placed: DataFrame, run: RunFolder) -> DataFrame:
+    """The index over placed texts: one entry for each distinct text, in bucket files.
 
     Columns: ``bucket``, ``hash``, ``digest`` (SHA-256 of the text), ``keep_id``
     (largest id) and ``group_size``. Copies are combined before the shuffle, so
     a text that fills a third of the corpus sends one row from each task.
     """
     entries = (
-        texts.groupBy(F.xxhash64("text").alias("hash"), "text")
+        placed.groupBy("bucket", "hash", "text")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("hash", F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
+        .select("bucket", "hash", F.sha2("text", 256).alias("digest"), "keep_id", "group_size")
     )
     entries = run.save(entries, "entries")
-    directory = bucket_directory(entries, bucket_rows, run)
-    placed = entries.withColumn("cell", _cell("hash", MAX_DEPTH)).join(directory.drop("depth"), "cell").drop("cell")
-    return run.save(placed.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash", "digest"), "index")
+    return run.save(entries.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash", "digest"), "index")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 100_000) -> DataFrame:
@@ -72,8 +78,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     run = RunFolder(docs.sparkSession, "exact-dedup")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    index = text_index(texts, bucket_rows, run).drop("bucket")
-    keys = texts.select("id", F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("digest"))
-    return keys.join(index, ["hash", "digest"]).select(
+    directory = bucket_directory(texts.select(F.xxhash64("text").alias("hash")).distinct(), bucket_rows, run)
+    placed = place(texts, directory)
+    index = text_index(placed, run)
+    keys = placed.select("id", "bucket", "hash", F.sha2("text", 256).alias("digest"))
+    return keys.join(index, ["bucket", "hash", "digest"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"),
     )

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from docketry.llm import jobs
 from docketry.llm.chat import format_conversations, masked_text, read_turns
 from docketry.llm.decontamination import contamination
-from docketry.llm.exact_dedup import exact_duplicates
+from docketry.llm.exact_dedup import exact_duplicates, text_index
 from docketry.llm.labelled import in_fold
 from docketry.llm.lm_scoring import domain_scores, n_grams, target_share
 from docketry.llm.merging import first_line_from, merge_sorted
@@ -73,6 +73,13 @@ def test_exact_duplicates_keep_the_largest_id(docs, rows, nothing):
     assert exact_duplicates(nothing).count() == 0
 
 
+def test_texts_are_grouped_in_the_buckets_of_the_directory(spark):
+    # One text in two buckets, as no directory names them, stays two entries.
+    placed = spark.createDataFrame([(1, "a", 0, 5), (2, "a", 0, 5), (3, "a", 8, 5)], "id long, text string, bucket long, hash long")
+    index = text_index(placed, RunFolder(spark, "test-index"))
+    assert {(r.bucket, r.keep_id, r.group_size) for r in index.collect()} == {(0, 2, 2), (8, 3, 1)}
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows, nothing):
     sets = {}
     for row in rows:
