@@ -1,9 +1,10 @@
 """Toxic documents by class-conditional Kneser-Ney models.
 
 One bigram model is learned from toxic and one from ordinary documents. Each backs
-off to its own word frequencies, and both from there to the same continuation
-counts: in how many contexts a word occurs in either class. So a rare word that
-tells nothing about the class gets nearly the same likelihood from both.
+off to the word pairs of both classes together, then to its own word frequencies,
+and from there to continuation counts that both share: in how many contexts a word
+occurs in either class. So a rare word or pair is weak evidence, and one that tells
+nothing about the class gets nearly the same likelihood from both.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from docketry.llm.labelled import labelled_sample
 
 DISCOUNT = 0.9
-# An expression found in fewer documents of a class says nothing of its own there.
-LEAST_DOCS = 5
 # The words whose evidence is looked at beside the whole document's.
 PEAK = 3
 # A-Z become lower case, and all ASCII but letters and digits blanks.
@@ -51,31 +50,31 @@ class KneserNey:
     """Bigrams over words of one class, over continuation counts that classes share.
 
     An expression counts once for each document, so that one that repeats a name
-    does not outweigh others. What fewer than LEAST_DOCS documents have is left
-    out, and its probability goes to the next level.
+    does not outweigh others. The discount takes most from rare expressions, and
+    what it takes goes to the next level.
     """
 
-    def __init__(self, texts: list[np.ndarray], shared: tuple[np.ndarray, np.ndarray, float]):
-        self.shared = shared
+    def __init__(self, texts: list[np.ndarray], shared: tuple[np.ndarray, np.ndarray, float], both: KneserNey | None = None):
+        self.shared, self.both = shared, both
         none = [np.empty(0, np.uint64)]
         self.words, counts = np.unique(np.concatenate([np.unique(t[1:]) for t in texts] or none), return_counts=True)
-        total, often = max(1, counts.sum()), counts >= LEAST_DOCS
-        self.words, self.word_p = self.words[often], (counts[often] - DISCOUNT) / total
+        self.word_p = (counts - DISCOUNT) / max(1, counts.sum())
         self.word_rest = 1 - self.word_p.sum()
         places = [np.unique(pair_hashes(t), return_index=True)[1] for t in texts]
         context = np.concatenate([t[k] for t, k in zip(texts, places, strict=True)] or none)
-        pairs, first, n = np.unique(np.concatenate([pair_hashes(t)[k] for t, k in zip(texts, places, strict=True)] or none), return_index=True, return_counts=True)
+        self.pairs, first, n = np.unique(np.concatenate([pair_hashes(t)[k] for t, k in zip(texts, places, strict=True)] or none), return_index=True, return_counts=True)
         self.contexts, seen = np.unique(context, return_counts=True)
-        often = n >= LEAST_DOCS
-        self.pairs, context, n = pairs[often], context[first[often]], n[often]
-        place = np.searchsorted(self.contexts, context)
+        place = np.searchsorted(self.contexts, context[first])
         self.pair_p = (n - DISCOUNT) / seen[place] if len(n) else np.empty(0)
         self.context_rest = 1 - np.bincount(place, self.pair_p, len(self.contexts))
 
     def log_likelihoods(self, words: np.ndarray) -> np.ndarray:
         keys, continuation, unseen = self.shared
         word_p = lookup(self.words, self.word_p, words[1:], 0) + self.word_rest * lookup(keys, continuation, words[1:], unseen)
-        return np.log(lookup(self.pairs, self.pair_p, pair_hashes(words), 0) + lookup(self.contexts, self.context_rest, words[:-1], 1) * word_p)
+        pairs = pair_hashes(words)
+        for level in filter(None, (self.both, self)):
+            word_p = lookup(level.pairs, level.pair_p, pairs, 0) + lookup(level.contexts, level.context_rest, words[:-1], 1) * word_p
+        return np.log(word_p)
 
 
 class ToxicityModel:
@@ -87,7 +86,8 @@ class ToxicityModel:
         keys, contexts = np.unique(np.concatenate([t[1:] for t in toxic + ordinary] or none)[first], return_counts=True)
         total = len(pairs) + 1
         shared = (keys, contexts / total, 1 / total)
-        self.toxic, self.ordinary = KneserNey(toxic, shared), KneserNey(ordinary, shared)
+        both = KneserNey(toxic + ordinary, shared)
+        self.toxic, self.ordinary = KneserNey(toxic, shared, both), KneserNey(ordinary, shared, both)
         self.weights = np.zeros(3)
 
     def evidence(self, words: np.ndarray) -> np.ndarray:

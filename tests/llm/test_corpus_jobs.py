@@ -24,7 +24,7 @@ from docketry.llm.near_dedup import near_duplicates
 from docketry.llm.pieces import PieceEncoder
 from docketry.llm.quality import fit_quality, score_quality
 from docketry.llm.token_files import read_token_files, write_token_files
-from docketry.llm.toxicity import fit_toxicity, score_toxicity
+from docketry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, word_hashes
 from docketry.llm.warc import capture_index, read_records, write_archives
 from docketry.llm.workspace import RunFolder
 
@@ -209,6 +209,14 @@ def test_held_out_accuracy(spark, label, fit, score, least):
     assert all(0 <= r.score <= 1 for r in score(odd, fit(docs.limit(0), labels)).collect())
 
 
+def test_rare_expressions_are_evidence():
+    # Made-up texts: "vile" is in two toxic documents only.
+    toxic, ordinary = ([word_hashes(t) for t in texts] for texts in (["a vile day", "one vile word", "a day"], ["a fine day", "one fine word", "a day"]))
+    model = ToxicityModel(toxic, ordinary)
+    ratio = lambda text: model.evidence(word_hashes(text))[1]
+    assert ratio("vile") > ratio("unheard") + 0.1 and ratio("fine") < ratio("unheard") - 0.1
+
+
 def test_target_documents_score_higher(spark, docs):
     rows = [(k, ("abab " if k % 2 else "xyz. ") * 20) for k in range(20)] + [(20, None), (21, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
