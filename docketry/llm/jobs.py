@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from docketry.llm.chat import format_conversations, masked_text, read_turns, turns_as_tree
 from docketry.llm.decontamination import contamination
 from docketry.llm.exact_dedup import exact_duplicates
+from docketry.llm.fill_in_middle import fill_in_middle, restored
+from docketry.llm.filter_audit import audit_filters
 from docketry.llm.labelled import in_fold, learnable
 from docketry.llm.lm_scoring import domain_scores
 from docketry.llm.mixing import mix_sources
 from docketry.llm.near_dedup import near_duplicates
+from docketry.llm.personal_data import KINDS, find_personal_data, fit_recognizer
+from docketry.llm.personal_examples import labelled_examples
 from docketry.llm.quality import fit_quality, score_quality
 from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.toxicity import fit_toxicity, score_toxicity
@@ -106,3 +110,30 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     good = read_table(spark, data_dir, "labels").filter("quality = 1")
     return domain_scores(read_table(spark, data_dir, "documents"), good)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans with those that a trained model adds."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), fit_recognizer(labelled_examples(spark)))
+    base = F.filter("spans", lambda span: span.by_pattern)
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = F.transform(base, lambda span: span.kind)
+    counts = [F.size(F.array_remove(kinds, other)) for other in KINDS]
+    counts = [(F.size(kinds) - without).cast("long").alias(f"n_{kind}") for kind, without in zip(KINDS, counts)]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    cut = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in all of their 120 orders."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), RunFolder(spark, "filter-audit"))
