@@ -24,7 +24,7 @@ from docketry.llm.near_dedup import near_duplicates
 from docketry.llm.pieces import PieceEncoder
 from docketry.llm.quality import fit_quality, score_quality
 from docketry.llm.token_files import read_token_files, write_token_files
-from docketry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, word_hashes
+from docketry.llm.toxicity import DISCOUNT, ToxicityModel, fit_toxicity, score_toxicity, word_hashes
 from docketry.llm.warc import capture_index, read_records, write_archives
 from docketry.llm.workspace import RunFolder
 
@@ -213,10 +213,48 @@ def test_rare_expressions_are_evidence():
     # Made-up texts: "vile" is in two toxic documents only.
     toxic, ordinary = ([word_hashes(t) for t in texts] for texts in (["a vile day", "one vile word", "a day"], ["a fine day", "one fine word", "a day"]))
     model = ToxicityModel(toxic, ordinary)
-    ratio = lambda text: model.evidence(word_hashes(text))[1]
+    ratio = lambda text: model.evidence([word_hashes(text)])[0, 1]
     assert ratio("vile") > ratio("unheard") + 0.1 and ratio("fine") < ratio("unheard") - 0.1
 
 
+def test_likelihoods_equal_plain_counts():
+    # Made-up words; both classes share most of them.
+    draw = np.random.default_rng(8)
+    classes = [[["", *(f"w{w}" for w in draw.integers(low, low + 12, draw.integers(0, 25)))] for _ in range(15)] for low in (0, 5)]
+    every = classes[0] + classes[1]
+    pairs = {pair for text in every for pair in zip(text, text[1:])}
+
+    def level(texts):
+        words = Counter(w for text in texts for w in set(text[1:]))
+        found = Counter(pair for text in texts for pair in set(zip(text, text[1:])))
+        return words, found, Counter(v for (v, _), n in found.items() for _ in range(n))
+
+    def word_p(texts, w):
+        words = level(texts)[0]
+        shared = max(1, sum(b == w for _, b in pairs)) / (len(pairs) + 1)
+        return max(0, words[w] - DISCOUNT) / words.total() + DISCOUNT * len(words) / words.total() * shared
+
+    def pair_p(texts, v, w, lower):
+        _, found, seen = level(texts)
+        return max(0, found[v, w] - DISCOUNT) / seen[v] + DISCOUNT * sum(a == v for a, _ in found) / seen[v] * lower if seen[v] else lower
+
+    hashed = [[word_hashes(" ".join(text)) for text in texts] for texts in classes]
+    text = ["", *(f"w{w}" for w in (0, 3, 8, 16, 99, 7, 7, 8, 99, 99))]
+    got = ToxicityModel(*hashed).likelihoods(word_hashes(" ".join(text)))
+    want = [[pair_p(texts, v, w, pair_p(every, v, w, word_p(texts, w))) for texts in classes] for v, w in zip(text, text[1:])]
+    assert got == pytest.approx(np.array(want), rel=1e-4)
+
+
+def test_fewer_labels_teach_toxicity_less_but_at_the_same_ratio(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = spark.read.parquet(f"{data}/documents.parquet"), spark.read.parquet(f"{data}/labels.parquet")
+    held_out = in_fold(labels.doc_id, 4, 2)
+    model = fit_toxicity(docs, labels.filter(~held_out), max_docs=1000)
+    rows = score_toxicity(docs.join(labels.filter(held_out), "doc_id").select("doc_id", "text"), model).join(labels, "doc_id").collect()
+    limit = np.quantile([r.score for r in rows if not r.toxic], 0.9)
+    assert np.mean([r.score > limit for r in rows if r.toxic]) >= 0.6
+
+
 def test_target_documents_score_higher(spark, docs):
     rows = [(k, ("abab " if k % 2 else "xyz. ") * 20) for k in range(20)] + [(20, None), (21, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
