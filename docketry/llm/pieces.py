@@ -4,25 +4,32 @@ A byte-level tokenizer of the GPT-2 kind never joins bytes across a space that a
 visible character follows: such a space begins the next token. Cutting a text
 before those spaces and encoding the pieces apart therefore gives exactly the
 ids of the whole text, and each distinct piece needs to be encoded once only.
-Texts of any other tokenizer are encoded whole.
+Pieces not seen before are encoded many at a time, joined by spaces again. Texts of
+any other tokenizer are encoded whole, and so are texts that hold one of its added tokens.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces whose ids a worker keeps; beyond them it starts anew. About 100 MB.
-MAX_PIECES = 500_000
+# Memory for the pieces of one generation, with about 150 bytes for each beside its text.
+GENERATION_BYTES, PIECE_BYTES = 60 << 20, 150
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 UNEVEN_SPACE = re.compile(r" (?:\s|\Z)")
 
 
-class PieceEncoder(dict):
-    """From a piece that follows a space to the bytes of its ids."""
+class PieceEncoder:
+    """Encodes texts, and remembers the ids of pieces that follow a space.
+
+    Pieces lie in two generations. When the recent one is full, it becomes the older
+    one, and what is not asked for again goes with the next change.
+    """
 
     _made: dict = {}
 
@@ -34,11 +41,12 @@ class PieceEncoder(dict):
             cls._made[key] = cls(tokenizer_json, dtype)
         return cls._made[key]
 
-    def __init__(self, tokenizer_json: str, dtype: str):
-        super().__init__()
+    def __init__(self, tokenizer_json: str, dtype: str, generation_bytes: int = GENERATION_BYTES):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.dtype = dtype
+        self.dtype, self.generation_bytes = dtype, generation_bytes
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
         spec = json.loads(tokenizer_json)
         splitter = spec.get("pre_tokenizer") or {}
         self.by_piece = (
@@ -46,21 +54,45 @@ class PieceEncoder(dict):
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and all(token.get("special") for token in spec.get("added_tokens", []))
         )
+        self.added = re.compile("|".join(re.escape(token["content"]) for token in spec.get("added_tokens", [])) or r"(?!)")
+        space = "Ġ"  # how such a vocabulary writes a space
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(1 + max(vocabulary.values(), default=0), bool)
+        self.after_space[[k for token, k in vocabulary.items() if token.startswith(space)]] = True
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        self[piece] = ids = self.ids(f" {piece}")
-        return ids
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces together where they can be told apart again, which is where none holds a space."""
+        even = [piece for piece in pieces if " " not in piece]
+        ids = self.ids(f" {' '.join(even)}") if even else np.empty(0, self.dtype)
+        starts = np.flatnonzero(self.after_space[ids])
+        if len(starts) != len(even):
+            even, starts = [], starts[:0]
+        data, width = ids.tobytes(), ids.itemsize
+        for piece, start, end in zip(even, starts.tolist(), [*starts[1:].tolist(), len(ids)]):
+            self.recent[piece] = data[start * width : end * width]
+        for piece in pieces:
+            if piece not in self.recent:
+                self.recent[piece] = self.ids(f" {piece}").tobytes()
+            self.size += PIECE_BYTES + len(piece)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text, as bytes of ``dtype``."""
-        if not self.by_piece:
-            return self.ids(text)
-        first, *rest = SPACE_BEFORE_WORD.split(text) if UNEVEN_SPACE.search(text) else text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, rest))
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each whole text, as bytes of ``dtype``."""
+        cut = []
+        for text in texts:
+            if not self.by_piece or self.added.search(text):
+                cut.append((text, []))
+            else:
+                first, *rest = SPACE_BEFORE_WORD.split(text) if UNEVEN_SPACE.search(text) else text.split(" ")
+                cut.append((first, rest))
+        if self.size > self.generation_bytes:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        missing = set(chain.from_iterable(rest for _, rest in cut)).difference(self.recent)
+        for piece in missing.intersection(self.older):
+            self.recent[piece] = self.older[piece]
+            self.size += PIECE_BYTES + len(piece)
+        self.learn([piece for piece in missing if piece not in self.recent])
+        return [self.ids(first).tobytes() + b"".join(map(self.recent.__getitem__, rest)) for first, rest in cut]

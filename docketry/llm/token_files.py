@@ -29,6 +29,7 @@ from docketry.llm.workspace import RunFolder
 
 SHARD = "shard int, tokens string, ids string, lengths string, docs long, shard_tokens long, dtype string"
 ARROW_SHARD = pa.schema([("shard", pa.int32()), *((k, pa.string()) for k in ("tokens", "ids", "lengths")), ("docs", pa.int64()), ("shard_tokens", pa.int64()), ("dtype", pa.string())])
+TEXTS_AT_ONCE = 200
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -50,11 +51,12 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, run: Ru
         with open_output(folder, names[0]) as tokens, open_output(folder, names[1]) as ids, open_output(folder, names[2]) as lengths:
             for batch in batches:
                 counts = []
-                for text in batch.column(1):
-                    encoded = encoder.encode(text.as_py() or "")
-                    tokens.write(encoded)
-                    tokens.write(end)
-                    counts.append((len(encoded) + len(end)) // len(end))
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
+                    texts = batch.column(1).slice(start, TEXTS_AT_ONCE).to_pylist()
+                    for encoded in encoder.encode(text or "" for text in texts):
+                        tokens.write(encoded)
+                        tokens.write(end)
+                        counts.append((len(encoded) + len(end)) // len(end))
                 ids.write(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
                 lengths.write(np.array(counts, "<i8").tobytes())
                 docs_written, tokens_written = docs_written + len(counts), tokens_written + sum(counts)

@@ -153,11 +153,11 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, docs, rows, nothing):
 
 def test_pieces_give_the_ids_of_the_whole_text():
     spec = jobs.load_tokenizer(None)
-    encoder, tokenizer, draw = PieceEncoder(spec, "<u4"), Tokenizer.from_str(spec), random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "a", "b'll", "é", "9", "!", "'s", "中", "ab"]
-    for _ in range(3000):
-        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
-        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    encoder, tokenizer, draw = PieceEncoder(spec, "<u4", generation_bytes=20_000), Tokenizer.from_str(spec), random.Random(1)
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "a", "b'll", "é", "9", "!", "'s", "中", "ab", " word", " Ġ"]
+    for _ in range(300):
+        texts = ["".join(draw.choices([*parts, "<|endoftext|>"], [20] * len(parts) + [1], k=draw.randint(0, 12))) for _ in range(20)]
+        assert encoder.encode(texts) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
 
 
 def test_archives_round_trip_with_revisits(spark):
