@@ -150,7 +150,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.weights, -30, 30)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_docs: int = 10_000, max_chars: int = 40_000_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_docs: int = 5000, max_chars: int = 20_000_000) -> ToxicityModel:
     """Learn from at most ``max_docs`` labelled documents with ``max_chars`` characters, drawn from both labels at one rate.
 
     Two thirds train the models and the others calibrate them. Without labels of
