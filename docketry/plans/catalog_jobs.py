@@ -143,8 +143,8 @@ def check_foreign_keys(spark, data_dir):
         .select(F.explode("u.conditions").alias("c"))
     )
     policy_names = catalog.policy_seed_load(_t(spark, data_dir, "policy_register")).select("policy_name")
-    markings = seed.filter(F.col("term_kind") == catalog.SECURITY_MARKING).select("name")
-    roles = seed.filter(F.col("term_kind") == catalog.GOVERNANCE_ROLE).select("name")
+    markings = catalog.seeded_names(seed, catalog.SECURITY_MARKING).select("name")
+    roles = catalog.seeded_names(seed, catalog.GOVERNANCE_ROLE).select("name")
     roster = _t(spark, data_dir, "steward_roster")
     return quality.union_all(
         [

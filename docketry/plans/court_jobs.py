@@ -385,9 +385,19 @@ def _row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)))
 
 
-def loader_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole loader: lookup, files, final tables and the five load metrics."""
+CATEGORY_SHARES = "category_shares"
+
+
+def _run_loader(spark: SparkSession, data_dir: str) -> tuple[CourtBatch, curation.CurationOutputs]:
+    """Load lookup and files, rebuild the final tables, and store the category shares of the cases just written."""
     b, out = _rebuilt(spark, data_dir, store_source=True)
+    b.store.overwrite(reports.category_share(out.final_cases, "category"), CATEGORY_SHARES)
+    return b, out
+
+
+def loader_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole loader: lookup, files, final tables, category shares and the five load metrics."""
+    b, out = _run_loader(spark, data_dir)
     return reports.metrics_as_text(
         {
             "Files Loaded": b.load.ledger.filter(F.col("load_status") == STATUS_COMPLETED).agg(F.count(F.lit(1))),
@@ -400,9 +410,9 @@ def loader_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loader_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category shares the loader prints after a run."""
-    _, out = _rebuilt(spark, data_dir)
-    return reports.category_share(out.final_cases, "category")
+    """The category shares that a loader run reports, the largest first."""
+    b, _ = _run_loader(spark, data_dir)
+    return b.store.read(spark, CATEGORY_SHARES).orderBy(F.col("case_count").desc(), "category")
 
 
 def _required_tables(b: CourtBatch, out: curation.CurationOutputs) -> dict:
@@ -447,9 +457,9 @@ def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post-load verification report: presence, counts, NULLs, duplicates and linkage."""
-    b, out = _rebuilt(spark, data_dir)
+    b, out = _rebuilt(spark, data_dir, store_source=True)
     tables = _required_tables(b, out)
-    present = sum(1 for df in tables.values() if df is not None)
+    present = sum(b.store.try_read(spark, name) is not None for name in tables)
     checks = [
         spark.range(1).select(
             F.lit("tables_present").alias("check_name"),
@@ -520,10 +530,20 @@ def rows_of_known_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.rows_of_known_cases(b.load.source, loads, cases).select("source_id", "row_id", "load_id")
 
 
-def incremental_defendants(spark: SparkSession, data_dir: str) -> DataFrame:
+def _incremental_parties(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     b = run_batch(spark, data_dir)
     result = incremental.process_pending(spark, b.store, b.load.source, b.lookup, b.load.ledger, incremental.BROAD, BATCH_AS_OF)
-    return result.defendants.select("row_id", *[c for c, _ in PARTY_TEXT_KEYS], "removal_date", F.col("load_id").cast("bigint"))
+    return getattr(result, which).select("row_id", *[c for c, _ in PARTY_TEXT_KEYS], "removal_date", F.col("load_id").cast("bigint"))
+
+
+def incremental_defendants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defendants of all rows of the processed loads whose case is known, with their load."""
+    return _incremental_parties(spark, data_dir, incremental.DEFENDANTS)
+
+
+def incremental_plaintiffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plaintiffs of all rows of the processed loads whose case is known, with their load."""
+    return _incremental_parties(spark, data_dir, incremental.PLAINTIFFS)
 
 
 def incremental_case_processing(spark: SparkSession, data_dir: str) -> DataFrame:

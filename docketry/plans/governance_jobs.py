@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import profile
-from docketry.operators.graph import transitive_closure
+from docketry.operators.graph import UPSTREAM, transitive_closure
 from docketry.plans import catalog, curation, governance
 from docketry.plans.court_jobs import BATCH_AS_OF, run_batch
 from docketry.plans.loading import LEDGER_TABLE, SOURCE_TABLE
@@ -68,8 +68,7 @@ def classify_columns(spark, data_dir):
 
 
 def _observed(spark, b, out, tables):
-    ledger = b.store.read(spark, LEDGER_TABLE)
-    base = governance.observed_columns(spark, CURATED_SCHEMA, {**tables, LEDGER_TABLE: ledger}, "table")
+    base = governance.observed_columns(spark, CURATED_SCHEMA, {**tables, LEDGER_TABLE: b.load.ledger}, "table")
     views = governance.observed_columns(spark, CURATED_SCHEMA, out.stages, "view")
     return base.unionByName(views)
 
@@ -91,6 +90,11 @@ def lineage_closure(spark, data_dir):
     return transitive_closure(read_table(spark, data_dir, "dataset_lineage"))
 
 
+def upstream_closure(spark, data_dir):
+    """Everything upstream of every table in the declared lineage graph."""
+    return transitive_closure(read_table(spark, data_dir, "dataset_lineage"), direction=UPSTREAM)
+
+
 def table_usage(spark, data_dir):
     entries = governance.window_entries(read_table(spark, data_dir, "query_log"), LOG_END, governance.USAGE_DAYS, governance.USAGE_LIMIT)
     return governance.table_usage(entries)

@@ -73,14 +73,15 @@ def candidate_cases(source: DataFrame, lookup: DataFrame, mode: str) -> DataFram
 
 
 def one_per_row_id(candidates: DataFrame) -> DataFrame:
-    """One candidate per ``row_id``: the lowest ``(source_id, category)``.
+    """One candidate per ``row_id``: that of the lowest load, then of the lowest ``(source_id, category)``.
 
     A min over a struct aggregates map-side, so a row_id repeated in a third of
     all rows still reduces to one row per task before the shuffle.
     """
-    others = [c for c in candidates.columns if c not in ("row_id", "source_id", "category")]
+    order = ("load_id", "source_id", "category")
+    others = [c for c in candidates.columns if c not in ("row_id", *order)]
     best = candidates.filter(F.col("row_id").isNotNull()).groupBy("row_id").agg(
-        F.min(F.struct("source_id", "category", *others)).alias("b")
+        F.min(F.struct(*order, *others)).alias("b")
     )
     return best.select("row_id", "b.*")
 

@@ -27,7 +27,10 @@ from docketry.plans.court_rules import (
     STATUS_FAILED,
     VIEW_SENTINELS,
 )
+from docketry.sources.court_csv import read_court_csv
+from docketry.sources.landing import landing_listing
 from docketry.sources.store import TableStore
+from docketry.sources.workspace import new_run_dir
 
 SOURCE_TABLE = "source_data"
 LEDGER_TABLE = "file_load_metadata"
@@ -201,3 +204,17 @@ def load_court_files(
         ledger=store.read(spark, LEDGER_TABLE),
         stats=staged.stats,
     )
+
+
+def load_court_folder(spark: SparkSession, folder: str, prior_ledger: DataFrame, store: TableStore, as_of, glob: str = EXPORT_FILE_GLOB) -> CourtLoad:
+    """Load the export files that lie in ``folder`` into ``store``, each as a whole or not at all.
+
+    The text of the files is parsed once: all records go to a staging table of the run,
+    which then tells which files are sound and gives their rows. Files with other names
+    are left alone. A file that was loaded before replaces its old rows, also when
+    it is now malformed or has no records. An unquoted empty field is NULL, a quoted one ``''``.
+    """
+    staged = TableStore(new_run_dir(spark, "court-folder"))
+    staged.overwrite(read_court_csv(spark, folder, glob), "records")
+    listing = landing_listing(spark, folder, glob).withColumn("content_md5", F.lit(None).cast("string"))
+    return load_court_files(spark, staged.read(spark, "records"), listing, prior_ledger, store, as_of, glob)
