@@ -13,13 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.dates import date_lit, timestamp_ntz_lit
-from docketry.functions.ids import key_uuid
+from docketry.functions.dates import date_lit
 from docketry.operators.joins import bounded_broadcast
-from docketry.operators.merge import upsert
 
 UPSERT = "upsert"
 WITHDRAW = "withdraw"
@@ -157,7 +155,8 @@ def seeded_names(seed: DataFrame, kind: str) -> DataFrame:
     return seed_terms_load(seed).filter(F.col("term_kind") == kind).select("name", "description", "level")
 
 
-def _links(live: DataFrame, array_col: str, name_field: str, names: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+def named_links(live: DataFrame, array_col: str, name_field: str, names: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    """One link per dataset and name in the records' lists, of those ``names`` holds exactly; the earliest record's details."""
     e = live.select("source_identifier", "harvested_at", F.explode(array_col).alias("e")).select(
         "source_identifier", "harvested_at", F.col(f"e.{name_field}").alias(name_field), *[F.col(f"e.{c}").alias(c) for c in extra]
     )
@@ -173,13 +172,13 @@ def _links(live: DataFrame, array_col: str, name_field: str, names: DataFrame, e
 def dataset_policy_links(harvest: DataFrame, register: DataFrame) -> DataFrame:
     """Links from live records to seeded policies named exactly; earliest record's details."""
     names = policy_seed_load(register).select("policy_name")
-    return _links(live_records(harvest), "policies", "policy_name", names, ("applied_by", "justification"))
+    return named_links(live_records(harvest), "policies", "policy_name", names, ("applied_by", "justification"))
 
 
 def dataset_marking_links(harvest: DataFrame, seed: DataFrame) -> DataFrame:
     """Links from live records to seeded security markings named exactly."""
     names = seeded_names(seed, SECURITY_MARKING).select("name")
-    return _links(live_records(harvest), "markings", "marking_name", names, ("assigned_by", "rationale"))
+    return named_links(live_records(harvest), "markings", "marking_name", names, ("assigned_by", "rationale"))
 
 
 # ---------------------------------------------------------------- stewards
@@ -277,12 +276,17 @@ CONDITION_FIELDS = ("source_identifier", "condition_type", "condition_value", "c
 def permissible_uses(register: DataFrame, harvest: DataFrame) -> DataFrame:
     """One use per (policy, lower use case) with the byte-smallest spelling and the
     sorted conditions of every use sharing the key; NULL when it has none."""
+    return uses_with_conditions(register, dataset_upsert(harvest))
+
+
+def uses_with_conditions(register: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The permissible uses, with the conditions that name no dataset or one of ``datasets``."""
     kept = policy_seed_load(register)
     uses = kept.select("policy_name", F.explode("uses").alias("u")).withColumn("use_key", F.lower("u.use_case"))
     one = uses.groupBy("policy_name", "use_key").agg(
         F.min_by(F.struct("u.use_case", "u.description", "u.requires_approval", "u.approval_authority"), "u.use_case").alias("w")
     )
-    datasets = dataset_upsert(harvest).select(F.col("source_identifier").alias("ds"), F.lit(True).alias("_ok"))
+    datasets = datasets.select(F.col("source_identifier").alias("ds"), F.lit(True).alias("_ok"))
     conds = uses.select("policy_name", "use_key", F.explode("u.conditions").alias("c")).select(
         "policy_name",
         "use_key",
@@ -415,77 +419,3 @@ def catalog_before_withdrawal(harvest: DataFrame, register: DataFrame, seed: Dat
     conds = policy_seed_load(register).select(F.explode("uses").alias("u")).select(F.explode("u.conditions").alias("c"))
     tables["permissible_use_condition"] = conds.select(F.col("c.dataset_source_identifier").alias("source_identifier"), "c.condition_text")
     return tables
-
-
-# ---------------------------------------------------------------- batch application
-
-
-CATALOG_TABLES = ("agency", "dataset", "tag", "dataset_tag", "distribution", "policy", "dataset_policy", "security_marking", "dataset_security_marking", "governance_role")
-
-
-def apply_catalog_batch(spark: SparkSession, store, harvest: DataFrame, register: DataFrame, seed: DataFrame, as_of) -> DataFrame:
-    """Apply a harvest batch to the catalog in ``store``, parents before children.
-
-    Ids derive from natural keys, so reapplying the same batch keeps every id and
-    changes only ``updated_at``. Returns the resulting dataset table.
-    """
-    ts = timestamp_ntz_lit(as_of)
-    # parents: agencies, policies, seeded terms and tags
-    agencies = agency_upsert(harvest).select(
-        key_uuid(F.col("agency_key"), namespace="agency").alias("agency_id"), "agency_key", "name", "acronym", "contact_email",
-        ts.alias("created_at"), ts.alias("updated_at"),
-    )
-    _merge_table(spark, store, "agency", agencies, "agency_id", ["acronym", "contact_email"], ts)
-    policies = policy_seed_load(register).select(
-        key_uuid(F.col("policy_key"), namespace="policy").alias("policy_id"), "policy_key", "policy_name", "policy_type",
-        "authority", "summary", "effective_date", "review_cycle_days", ts.alias("created_at"),
-    )
-    _insert_new(spark, store, "policy", policies, "policy_id")
-    terms = seed_terms_load(seed).select(key_uuid(F.col("term_kind"), F.col("term_key"), namespace="term").alias("term_id"), "*")
-    _insert_new(spark, store, "seed_term", terms, "term_id")
-    tags = tag_insert_ignore(harvest).select(key_uuid(F.col("tag_key"), F.col("tag_type"), namespace="tag").alias("tag_id"), "*")
-    _insert_new(spark, store, "tag", tags, "tag_id")
-    # datasets, then everything that references them
-    ds = dataset_upsert(harvest).select(
-        key_uuid(F.col("source_identifier"), namespace="dataset").alias("dataset_id"),
-        "source_identifier",
-        *DATASET_FIELDS,
-        "is_sensitive",
-        "source_modified",
-        F.when(F.col("agency_key").isNotNull(), key_uuid(F.col("agency_key"), namespace="agency")).alias("agency_id"),
-        ts.alias("created_at"),
-        ts.alias("updated_at"),
-    )
-    _merge_table(spark, store, "dataset", ds, "dataset_id", list(DATASET_FIELDS) + ["agency_id"], ts)
-    links = dataset_tag_links(harvest).select(
-        key_uuid(F.col("source_identifier"), namespace="dataset").alias("dataset_id"),
-        key_uuid(F.col("tag_key"), F.col("tag_type"), namespace="tag").alias("tag_id"),
-        "tag_source",
-    )
-    links = links.withColumn("link_id", key_uuid(F.col("dataset_id"), F.col("tag_id"), F.col("tag_source"), namespace="dataset_tag"))
-    _insert_new(spark, store, "dataset_tag", links, "link_id")
-    pol = dataset_policy_links(harvest, register).select(
-        key_uuid(F.col("source_identifier"), namespace="dataset").alias("dataset_id"),
-        key_uuid(F.lower("policy_name"), namespace="policy").alias("policy_id"),
-        "applied_by",
-        "justification",
-    )
-    pol = pol.withColumn("link_id", key_uuid(F.col("dataset_id"), F.col("policy_id"), namespace="dataset_policy"))
-    _insert_new(spark, store, "dataset_policy", pol, "link_id")
-    return store.read(spark, "dataset")
-
-
-def _insert_new(spark: SparkSession, store, table: str, rows: DataFrame, key: str) -> None:
-    current = store.try_read(spark, table)
-    if current is None:
-        store.overwrite(rows, table)
-        return
-    new = rows.join(current.select(key), key, "left_anti")
-    merged = current.unionByName(new).checkpoint()
-    store.overwrite(merged, table)
-
-
-def _merge_table(spark: SparkSession, store, table: str, rows: DataFrame, key: str, update_cols, ts: Column) -> None:
-    current = store.try_read(spark, table)
-    merged = upsert(current, rows, key, update_cols, "updated_at", ts).checkpoint()
-    store.overwrite(merged, table)

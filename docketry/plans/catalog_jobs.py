@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import quality
-from docketry.plans import catalog, curation
+from docketry.plans import catalog, catalog_apply, curation
 from docketry.plans.court_rules import LEDGER_STATUSES
 from docketry.sources.store import TableStore
 from docketry.sources.tables import read_table
+from docketry.sources.versions import VersionedTables
 from docketry.sources.workspace import new_run_dir
 
 BATCH_AS_OF = "2025-01-01 00:00:00"
@@ -118,17 +119,39 @@ def cascade_delete_withdrawn(spark, data_dir):
     return gone
 
 
+def _batch(spark, data_dir) -> catalog_apply.Batch:
+    return catalog_apply.Batch(*(_t(spark, data_dir, name) for name in ("catalog_harvest", "policy_register", "seed_terms", "steward_roster", "access_requests")))
+
+
+def _apply(spark, batch: catalog_apply.Batch) -> dict[str, DataFrame]:
+    return catalog_apply.apply_batch(spark, VersionedTables(new_run_dir(spark, "catalog")), batch, BATCH_AS_OF)
+
+
 def catalog_batch_apply(spark, data_dir):
-    """Apply the harvest batch to a fresh catalog store and return its datasets."""
-    store = TableStore(new_run_dir(spark, "catalog"))
-    return catalog.apply_catalog_batch(
-        spark,
-        store,
-        _t(spark, data_dir, "catalog_harvest"),
-        _t(spark, data_dir, "policy_register"),
-        _t(spark, data_dir, "seed_terms"),
-        BATCH_AS_OF,
-    )
+    """Apply the harvest, policies and terms to an empty catalog and return its datasets."""
+    batch = _batch(spark, data_dir)
+    batch.roster, batch.requests = batch.roster.limit(0), batch.requests.limit(0)
+    return _apply(spark, batch)["dataset"]
+
+
+def catalog_full_apply(spark, data_dir):
+    """Apply everything that arrived to an empty catalog and report what each dataset holds."""
+    return catalog_apply.dataset_contents(_apply(spark, _batch(spark, data_dir)))
+
+
+def policy_delete_cascade(spark, data_dir, policy_type: str = "privacy"):
+    """Delete the policies of one type with their clauses, links, uses and conditions of use.
+
+    The five tables are stored before and after; returns how many rows each lost and kept.
+    """
+    harvest = _t(spark, data_dir, "catalog_harvest")
+    store = VersionedTables(new_run_dir(spark, "policies"))
+    change = store.begin(spark)
+    for table, rows in catalog_apply.policy_tables(_t(spark, data_dir, "policy_register"), catalog.dataset_upsert(harvest)).items():
+        change.write(table, rows)
+    change.write("dataset_policy", catalog_apply.policy_links(catalog.live_records(harvest), change.written["policy"]))
+    change.commit()
+    return catalog_apply.delete_policies(spark, store, policy_type)
 
 
 def check_foreign_keys(spark, data_dir):

@@ -99,3 +99,20 @@ walk(root, node, hops) AS (
 )
 SELECT root, node, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY root, node
 """
+
+# The table inventory after a sync of all declared tables and one of the curated tables queried on the last day.
+METADATA_RESYNC_SQL = """
+WITH first_sync AS (
+  SELECT upstream AS table_name FROM dataset_lineage UNION SELECT downstream FROM dataset_lineage
+), second_sync AS (
+  SELECT DISTINCT name AS table_name
+  FROM (SELECT unnest(list_append(coalesce(reads, []), writes)) AS name FROM query_log WHERE CAST(ts AS DATE) = DATE '2024-12-31')
+  WHERE name LIKE 'curated.%'
+)
+SELECT coalesce(a.table_name, b.table_name) AS table_name,
+       b.table_name IS NOT NULL OR coalesce(a.table_name, b.table_name) NOT LIKE 'curated.%' AS is_present,
+       CASE WHEN a.table_name IS NULL THEN 2 ELSE 1 END AS first_sync,
+       CASE WHEN b.table_name IS NULL THEN 1 ELSE 2 END AS last_sync
+FROM first_sync a FULL JOIN second_sync b ON a.table_name = b.table_name
+WHERE coalesce(a.table_name, b.table_name) IS NOT NULL
+"""

@@ -11,7 +11,9 @@ from docketry.operators.graph import UPSTREAM, transitive_closure
 from docketry.plans import catalog, curation, governance
 from docketry.plans.court_jobs import BATCH_AS_OF, run_batch
 from docketry.plans.loading import LEDGER_TABLE, SOURCE_TABLE
+from docketry.sources.store import TableStore
 from docketry.sources.tables import read_table
+from docketry.sources.workspace import new_run_dir
 
 LOG_END = "2025-01-01 00:00:00"
 CURATED_SCHEMA = "curated"
@@ -81,6 +83,21 @@ def catalog_sync(spark, data_dir):
     return b.store.read(spark, "metadata_inventory")
 
 
+def metadata_resync(spark, data_dir):
+    """Sync the tables known from lineage, then those of the curated schema that were queried on the log's last day.
+
+    The stored inventory of the first sync is what the second one starts from.
+    """
+    lineage, log = read_table(spark, data_dir, "dataset_lineage"), read_table(spark, data_dir, "query_log")
+    store = TableStore(new_run_dir(spark, "table-inventory"))
+    declared = lineage.select(F.explode(F.array("upstream", "downstream")).alias("table_name"))
+    store.overwrite(governance.sync_table_names(None, declared, F.lit(1)), "sync_1")
+    day = log.filter(F.to_date("ts") == F.date_sub(F.lit(LOG_END).cast("date"), 1))
+    queried = day.select(F.explode(F.concat(F.coalesce("reads", F.array().cast("array<string>")), F.array("writes"))).alias("table_name"))
+    store.overwrite(governance.sync_table_names(store.read(spark, "sync_1"), queried, F.lit(2), CURATED_SCHEMA), "sync_2")
+    return store.read(spark, "sync_2").select("table_name", "is_present", F.col("first_seen").alias("first_sync"), F.col("last_seen").alias("last_sync"))
+
+
 def lineage_edges(spark, data_dir):
     return governance.lineage_edges(read_table(spark, data_dir, "query_log"), read_table(spark, data_dir, "dataset_lineage"), LOG_END)
 
