@@ -116,3 +116,24 @@ SELECT coalesce(a.table_name, b.table_name) AS table_name,
 FROM first_sync a FULL JOIN second_sync b ON a.table_name = b.table_name
 WHERE coalesce(a.table_name, b.table_name) IS NOT NULL
 """
+
+# Who would notice a change to a table: readers of the table and of all that depends on it.
+CHANGE_IMPACT_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT upstream, downstream FROM dataset_lineage WHERE upstream IS NOT NULL AND downstream IS NOT NULL
+),
+below AS (
+  SELECT upstream AS root, downstream AS node FROM edges
+  UNION
+  SELECT b.root, e.downstream FROM below b JOIN edges e ON e.upstream = b.node
+),
+tables AS (
+  SELECT upstream AS t FROM dataset_lineage WHERE upstream IS NOT NULL UNION SELECT downstream FROM dataset_lineage WHERE downstream IS NOT NULL
+),
+reach AS (SELECT root, node FROM below WHERE root <> node UNION SELECT t, t FROM tables),
+reads AS (SELECT DISTINCT unnest(reads) AS t, user_id, query_id FROM query_log)
+SELECT r.root AS table_name, count(DISTINCT r.node) - 1 AS dependent_tables,
+       count(DISTINCT q.user_id) FILTER (WHERE q.t = r.root) AS direct_users,
+       count(DISTINCT q.user_id) AS affected_users, count(DISTINCT q.query_id) AS affected_queries
+FROM reach r LEFT JOIN reads q ON q.t = r.node GROUP BY r.root
+"""

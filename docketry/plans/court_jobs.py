@@ -19,7 +19,7 @@ from docketry.functions.text import court_from_file_name
 from docketry.operators import quality, reports
 from docketry.operators.nested import explode_json, json_kinds, unpack_fields
 from docketry.operators.routing import normalize_nulls
-from docketry.plans import curation, incremental, loading
+from docketry.plans import case_reports, curation, incremental, loading
 from docketry.plans.court_rules import (
     CASE_COLUMN_NAMES,
     CSV_FIELDS,
@@ -415,6 +415,23 @@ def loader_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.store.read(spark, CATEGORY_SHARES).orderBy(F.col("case_count").desc(), "category")
 
 
+def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of equal status of every case in the loaded exports."""
+    return case_reports.status_history(run_batch(spark, data_dir, with_lookup=False, store_source=False).load.source)
+
+
+def monthly_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly filings of every court and category beside those of the year before."""
+    return case_reports.monthly_filings(_cases(spark, data_dir))
+
+
+def plaintiff_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who files how many cases of which category."""
+    allow_duplicate_keys(spark)
+    _, labelled = _labelled(spark, data_dir)
+    return case_reports.plaintiff_filings(curation.final_cases(labelled), curation.final_parties(labelled, "plaintiff"))
+
+
 def _required_tables(b: CourtBatch, out: curation.CurationOutputs) -> dict:
     return {
         "source_data": b.load.source,

@@ -190,3 +190,33 @@ FROM load_ledger p FULL JOIN ledger_batch b ON p.file_name = b.file_name
 LEFT JOIN new_ids n ON n.file_name = b.file_name
 """
 )
+
+# Periods of equal status per case: one status for each update time, then the times at which it changes.
+CASE_STATUS_HISTORY_SQL = _with(
+    r"""
+SELECT row_id, valid_from, lead(valid_from) OVER (PARTITION BY row_id ORDER BY valid_from) AS valid_to, status
+FROM (
+  SELECT * FROM (
+    SELECT CAST(id AS BIGINT) AS row_id, try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS valid_from, max(status) AS status
+    FROM src WHERE regexp_full_match(updated_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') GROUP BY ALL HAVING valid_from IS NOT NULL
+  )
+  WINDOW w AS (PARTITION BY row_id ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w
+)
+"""
+)
+
+# Every month between the first and last filing of a court and category, with the count twelve months earlier.
+MONTHLY_FILINGS_SQL = f"""
+WITH filed AS (
+  SELECT court, category, CAST(date_trunc('month', file_date) AS DATE) AS month, count(DISTINCT row_id) AS n
+  FROM ({FINAL_CASES_SQL}) WHERE row_id IS NOT NULL AND file_date IS NOT NULL GROUP BY ALL
+),
+months AS (
+  SELECT court, category, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM filed GROUP BY court, category
+)
+SELECT m.court, m.category, m.month, coalesce(f.n, 0) AS case_count, coalesce(p.n, 0) AS year_before
+FROM months m
+LEFT JOIN filed f ON f.court IS NOT DISTINCT FROM m.court AND f.category IS NOT DISTINCT FROM m.category AND f.month = m.month
+LEFT JOIN filed p ON p.court IS NOT DISTINCT FROM m.court AND p.category IS NOT DISTINCT FROM m.category AND p.month = m.month - INTERVAL 1 YEAR
+"""

@@ -3,11 +3,14 @@ classification, metadata sync, lineage and usage, and the daily run."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import profile
 from docketry.operators.graph import UPSTREAM, transitive_closure
+from docketry.operators.numeric_profile import profile_integers
 from docketry.plans import catalog, curation, governance
 from docketry.plans.court_jobs import BATCH_AS_OF, run_batch
 from docketry.plans.loading import LEDGER_TABLE, SOURCE_TABLE
@@ -112,6 +115,23 @@ def upstream_closure(spark, data_dir):
     return transitive_closure(read_table(spark, data_dir, "dataset_lineage"), direction=UPSTREAM)
 
 
+def change_impact(spark, data_dir):
+    """Tables, users and queries that a change to each table would affect."""
+    return governance.change_impact(read_table(spark, data_dir, "dataset_lineage"), read_table(spark, data_dir, "query_log"))
+
+
+def profile_numeric_columns(spark, data_dir):
+    """Exact profile of the numeric columns of the catalog, the load ledger and the query log."""
+    columns = {
+        "distribution": (catalog.distribution_insert_if_absent(read_table(spark, data_dir, "catalog_harvest")), ["size_bytes"]),
+        "policy": (catalog.policy_seed_load(read_table(spark, data_dir, "policy_register")), ["review_cycle_days"]),
+        "load_ledger": (run_batch(spark, data_dir, with_lookup=False, store_source=False).load.ledger, ["file_size_bytes", "rows_loaded"]),
+        "query_log": (governance.log_entries(read_table(spark, data_dir, "query_log").select("query_id", "duration_ms")), ["duration_ms"]),
+    }
+    parts = [df.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value")) for table, (df, names) in columns.items() for c in names]
+    return profile_integers(reduce(DataFrame.unionByName, parts))
+
+
 def table_usage(spark, data_dir):
     entries = governance.window_entries(read_table(spark, data_dir, "query_log"), LOG_END, governance.USAGE_DAYS, governance.USAGE_LIMIT)
     return governance.table_usage(entries)

@@ -29,6 +29,11 @@ CASES = {
     "table_usage": (governance_jobs.table_usage, catalog_sql.TABLE_USAGE_SQL),
     "lineage_edges": (governance_jobs.lineage_edges, catalog_sql.LINEAGE_EDGES_SQL),
     "lineage_closure": (governance_jobs.lineage_closure, catalog_sql.LINEAGE_CLOSURE_SQL),
+    "upstream_closure": (governance_jobs.upstream_closure, f"SELECT node, root, hops FROM ({catalog_sql.LINEAGE_CLOSURE_SQL})"),
+    "metadata_resync": (governance_jobs.metadata_resync, catalog_sql.METADATA_RESYNC_SQL),
+    "change_impact": (governance_jobs.change_impact, catalog_sql.CHANGE_IMPACT_SQL),
+    "case_status_history": (court_jobs.case_status_history, court_sql.CASE_STATUS_HISTORY_SQL),
+    "monthly_filings": (court_jobs.monthly_filings, court_sql.MONTHLY_FILINGS_SQL),
 }
 
 
