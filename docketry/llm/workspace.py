@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docketry.operators.joins import bounded_broadcast
 from docketry.sources.workspace import new_run_dir
 
 
@@ -52,4 +53,4 @@ def with_row_key(df: DataFrame, key: str, label: str) -> DataFrame:
         placed = places(RunFolder(df.sparkSession, label).save(df, "rows"))
     number = free_name(placed, "number")
     files = placed.select(file).distinct().withColumn(number, F.row_number().over(Window.orderBy(file)).cast("long"))
-    return placed.join(files, file).withColumn(key, F.col(number) * 2**40 + F.col(row)).select(*df.columns, key)
+    return placed.join(bounded_broadcast(files), file).withColumn(key, F.col(number) * 2**40 + F.col(row)).select(*df.columns, key)
