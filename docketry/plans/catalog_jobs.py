@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import quality
-from docketry.plans import catalog, catalog_apply, curation
+from docketry.plans import catalog, catalog_apply, catalog_reports, curation
 from docketry.plans.court_rules import LEDGER_STATUSES
 from docketry.sources.store import TableStore
 from docketry.sources.tables import read_table
@@ -96,6 +96,21 @@ def dataset_catalog(spark, data_dir):
     )
 
 
+def governance_coverage(spark, data_dir):
+    """Datasets of each agency without policy, marking or steward, and its waiting access requests."""
+    return catalog_reports.governance_coverage(
+        dataset_upsert(spark, data_dir), dataset_policy_links(spark, data_dir), dataset_marking_links(spark, data_dir),
+        role_assignments(spark, data_dir), access_request_view(spark, data_dir), BATCH_AS_OF,
+    )
+
+
+def access_control_export(spark, data_dir):
+    """Markings and approved readers of every catalogued file."""
+    return catalog_reports.access_control_export(
+        dataset_upsert(spark, data_dir), distribution_insert_if_absent(spark, data_dir), dataset_marking_links(spark, data_dir), access_request_view(spark, data_dir)
+    )
+
+
 def cascade_delete_withdrawn(spark, data_dir):
     """Delete withdrawn datasets with everything that references them.
 
