@@ -1,4 +1,4 @@
-"""Reports over the curated cases: status histories, monthly filings, and who files them."""
+"""Reports over the court cases: what each export changed, status histories, monthly filings, and who files them against whom."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.ids import strict_bigint
+from docketry.operators.joins import bounded_broadcast
+from docketry.plans.court_rules import CSV_FIELDS
 
 WRITTEN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -55,3 +57,56 @@ def plaintiff_filings(cases: DataFrame, plaintiffs: DataFrame) -> DataFrame:
     return named.join(filed, "row_id").groupBy("plaintiff_key", "category").agg(
         F.count_distinct("row_id").alias("case_count"), F.count_distinct("court").alias("court_count"), F.min("file_date").alias("first_file_date"), F.max("file_date").alias("last_file_date"),
     )
+
+
+# Fields of a record that say nothing about its case.
+NOT_COMPARED = ("row_num", "id", "last_scrape")
+
+
+def change_feed(source: DataFrame, files: DataFrame) -> DataFrame:
+    """The cases that each exported file brought anew or changed, with the names of the changed fields.
+
+    A field of a case has changed when its set of distinct values differs from that in the last
+    file before which holds the case. ``files`` gives ``modified_at`` for each ``file_name``. Each
+    set is kept as the exclusive or of its values' hashes, which stays small however often a
+    case repeats in a file. Records without an id belong to no case.
+    """
+    fields = sorted(set(CSV_FIELDS) - set(NOT_COMPARED))
+    hashes = F.array(*[F.xxhash64(F.col(f).isNull(), F.col(f)) for f in fields])
+    values = source.select("file_name", strict_bigint(F.col("id"), "id").alias("row_id"), F.posexplode(hashes).alias("field", "value")).filter("row_id IS NOT NULL").distinct()
+    sets = values.groupBy("file_name", "row_id").agg(F.array(*[F.bit_xor(F.when(F.col("field") == i, F.col("value"))) for i in range(len(fields))]).alias("sets"))
+    in_time = Window.partitionBy("row_id").orderBy("modified_at", "file_name")
+    compared = sets.join(bounded_broadcast(files.select("file_name", "modified_at")), "file_name").withColumn("before", F.lag("sets").over(in_time))
+    changed = F.array_compact(F.array(*[F.when(F.col("sets")[i] != F.col("before")[i], F.lit(f)) for i, f in enumerate(fields)]))
+    is_new = F.col("before").isNull()
+    feed = compared.select("file_name", "row_id", F.when(is_new, "new").otherwise("changed").alias("change"), F.when(~is_new, changed).alias("changed_fields"))
+    return feed.filter("changed_fields IS NULL OR size(changed_fields) > 0")
+
+
+EVICTIONS = ("EVICTION", "POSSIBLE EVICTION")
+
+
+def _in_several_cases(parties: DataFrame, cases: DataFrame, key: str) -> DataFrame:
+    """Each party of the cases once per case, without those who have a single case."""
+    named = parties.select("row_id", party_key(F.col("name")).alias(key)).filter(F.col(key).isNotNull()).distinct().join(cases, "row_id", "left_semi")
+    several = named.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return named.join(several, key, "left_semi")
+
+
+def serial_filings(cases: DataFrame, plaintiffs: DataFrame, defendants: DataFrame) -> DataFrame:
+    """Landlords and tenants who meet in two or more eviction cases, with the fewest days between two of them.
+
+    Most tenants have one case and are left out before landlords and tenants are joined.
+    Cases are counted by day first, so a pair's days are few even when its cases are many.
+    """
+    evictions = cases.filter(F.col("category").isin(*EVICTIONS) & F.col("row_id").isNotNull()).groupBy("row_id").agg(F.min("file_date").alias("day"))
+    landlords = _in_several_cases(plaintiffs, evictions, "plaintiff_key")
+    tenants = _in_several_cases(defendants, evictions, "defendant_key")
+    pair = ["plaintiff_key", "defendant_key"]
+    days = landlords.join(tenants, "row_id").join(evictions, "row_id").groupBy(*pair, "day").agg(F.count(F.lit(1)).alias("n"))
+    since_last = F.date_diff("day", F.lag("day").over(Window.partitionBy(*pair).orderBy("day")))
+    gaps = days.withColumn("gap", F.when(F.col("day").isNotNull() & (F.col("n") > 1), 0).otherwise(since_last))
+    met = gaps.groupBy(*pair).agg(
+        F.sum("n").alias("case_count"), F.min("day").alias("first_file_date"), F.max("day").alias("last_file_date"), F.min("gap").alias("shortest_gap_days"),
+    )
+    return met.filter("case_count > 1")

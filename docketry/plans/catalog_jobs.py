@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docketry.operators import quality
 from docketry.plans import catalog, catalog_apply, catalog_reports, curation
 from docketry.plans.court_rules import LEDGER_STATUSES
+from docketry.sources.portal_pages import harvest_records, parse_pages
 from docketry.sources.store import TableStore
 from docketry.sources.tables import read_table
 from docketry.sources.versions import VersionedTables
@@ -240,3 +241,12 @@ def check_unique_keys(spark, data_dir):
             *cases,
         ]
     )
+
+
+def harvest_saved_pages(spark, pages):
+    """Write the packages of saved portal pages as harvest records, and the unsound pages, with the reason, as a second table."""
+    store = TableStore(new_run_dir(spark, "portal-pages"))
+    parsed = parse_pages(pages)
+    store.overwrite(harvest_records(parsed), "harvest_records")
+    store.overwrite(parsed.filter("reason IS NOT NULL").drop("packages"), "unsound_pages")
+    return store.read(spark, "harvest_records"), store.read(spark, "unsound_pages")

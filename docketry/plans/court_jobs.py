@@ -9,6 +9,8 @@ clock, passed in so that reruns agree.
 
 from __future__ import annotations
 
+import os
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from docketry.functions.text import court_from_file_name
 from docketry.operators import quality, reports
 from docketry.operators.nested import explode_json, json_kinds, unpack_fields
 from docketry.operators.routing import normalize_nulls
-from docketry.plans import case_reports, curation, incremental, loading
+from docketry.plans import case_reports, curation, incremental, loading, research, withdrawals
 from docketry.plans.court_rules import (
     CASE_COLUMN_NAMES,
     CSV_FIELDS,
@@ -432,6 +434,52 @@ def plaintiff_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_reports.plaintiff_filings(curation.final_cases(labelled), curation.final_parties(labelled, "plaintiff"))
 
 
+def case_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and changed cases of every loaded export."""
+    load = run_batch(spark, data_dir, with_lookup=False, store_source=False).load
+    return case_reports.change_feed(load.source, load.stats)
+
+
+def serial_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenants whom the same landlord takes to court for eviction again and again."""
+    allow_duplicate_keys(spark)
+    _, labelled = _labelled(spark, data_dir)
+    parties = [curation.final_parties(labelled, which) for which in ("plaintiff", "defendant")]
+    return case_reports.serial_filings(curation.final_cases(labelled), *parties)
+
+
+RESEARCH_EXTRACT = "research_extract"
+RESEARCH_SECRET = "DOCKETRY_RESEARCH_SECRET"
+
+
+def research_extract(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Cases with their defendants, without names or ids, written as a table.
+
+    The secret comes from the caller or the variable ``DOCKETRY_RESEARCH_SECRET``. Without
+    either, a new one is drawn and forgotten, so no other extract has the same tokens.
+    """
+    allow_duplicate_keys(spark)
+    b, labelled = _labelled(spark, data_dir)
+    secret = secret or os.environ.get(RESEARCH_SECRET, "").encode() or secrets.token_bytes(32)
+    b.store.overwrite(research.research_extract(curation.final_cases(labelled), curation.final_parties(labelled, "defendant"), secret), RESEARCH_EXTRACT)
+    return b.store.read(spark, RESEARCH_EXTRACT)
+
+
+def withdraw_copied_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw copied loads, rebuild the final tables without them, and compare the row counts."""
+    b, _ = _rebuilt(spark, data_dir, store_source=True)
+    tables = (loading.SOURCE_TABLE, curation.FINAL_CASES, curation.FINAL_DEFENDANTS, curation.FINAL_PLAINTIFFS)
+
+    def counts(name: str) -> DataFrame:
+        rows = [b.store.read(spark, t).agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table_name"), name) for t in tables]
+        return quality.union_all(rows).checkpoint()
+
+    before = counts("rows_before")
+    withdrawals.withdraw_copies(spark, b.store, read_table(spark, data_dir, "landed_files"))
+    curation.rebuild(spark, b.store.read(spark, loading.SOURCE_TABLE), b.lookup, b.store)
+    return before.join(counts("rows_after"), "table_name")
+
+
 def _required_tables(b: CourtBatch, out: curation.CurationOutputs) -> dict:
     return {
         "source_data": b.load.source,
