@@ -3,13 +3,14 @@
 The hash of every few consecutive words is a gram. Of each stretch of grams that
 fills one benchmark window, the smallest is kept as a fingerprint (Schleimer et
 al., 2003), so a document that shares a whole window with a benchmark item also
-shares a fingerprint with it. Documents that do are aligned with the item at
-every place where a gram agrees, and the hit is extended over the words around it.
+shares a fingerprint with it. At every place where a fingerprint agrees, the hit is
+extended to the windows around it, and those are looked up among the items' windows.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def with_fingerprints(df: DataFrame, window: int) -> DataFrame:
     return df.withColumn("fingerprints", F.array_distinct(first("least", window))).drop("least")
 
 
+def window_text(start: F.Column, length: F.Column) -> F.Column:
+    """``length`` of the ``words`` from ``start``, as text. Words hold no blanks, so different windows differ."""
+    return F.array_join(F.slice("words", start + 1, length), " ")
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, run: RunFolder, window: int = 13) -> tuple[DataFrame, DataFrame]:
     """Every window of a benchmark item in every document.
 
@@ -75,33 +81,31 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, run: RunFolder, window
         marked = with_fingerprints(marked, length).withColumnRenamed("fingerprints", marks[-1])
     marked = run.save(marked.select("key", F.size("words").alias("n_words"), F.concat(F.array().cast("array<bigint>"), *marks).alias("marks")), "fingerprints")
 
-    grams = None
+    if not lengths:
+        return marked.select("key", "n_words"), run.spark.createDataFrame([], "key long, item_id long, start int, length int")
+    grams = []
     for length in lengths:
-        same = with_fingerprints(items.filter(F.col("length") == length), length)
+        same = with_fingerprints(items.filter(F.col("length") == length), length).select("fingerprints", "length")
         # Written first: a filter on nested array functions would otherwise be pushed into all of them.
-        same = run.save(with_grams(same, min(GRAM_WORDS, length)), f"item-grams-{length}")
-        same = same.select("item_id", "words", "length", F.posexplode("grams").alias("item_at", "gram"), "fingerprints")
-        same = same.filter("array_contains(fingerprints, gram)").drop("fingerprints")
-        grams = same if grams is None else grams.unionByName(same)
-    if grams is None:
-        return marked.select("key", "n_words"), run.spark.createDataFrame([], "key long, item_id long, start int, length int")
-    grams = run.save(grams, "item-fingerprints")
+        same = run.save(same, f"item-grams-{length}")
+        grams.append(same.select(F.explode("fingerprints").alias("gram"), "length"))
+    grams = run.save(reduce(DataFrame.unionByName, grams).distinct(), "item-fingerprints")
+    placed = items.select("item_id", "words", "length", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("start"))
+    windows = run.save(placed.select("item_id", window_text(F.col("start"), F.col("length")).alias("window")).distinct(), "item-windows")
 
-    found = marked.select("key", F.explode("marks").alias("gram")).join(run.save(grams.select("gram").distinct(), "grams"), "gram", "left_semi")
+    found = marked.select("key", F.explode("marks").alias("gram")).join(grams.select("gram").distinct(), "gram", "left_semi")
     suspects = run.save(found.select("key").distinct(), "suspects")
     suspects = run.save(corpus.join(suspects, "key", "left_semi").dropDuplicates(["key"]), "suspect-words")
-    aligned = None
+    starts = []
     for size in sorted({min(GRAM_WORDS, length) for length in lengths}):
         placed = run.save(with_grams(suspects, size), f"suspect-grams-{size}").select("key", F.posexplode("grams").alias("at", "gram"))
-        own = grams.filter(F.least("length", F.lit(GRAM_WORDS)) == size).select("gram", "item_id", "item_at", "length", F.hash("words").alias("item"))
-        placed = placed.join(own, "gram").select("key", "item_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        aligned = placed if aligned is None else aligned.unionByName(placed)
-    # One row for each way to lay an item along a document; then all of its windows are compared there.
-    aligned = run.save(aligned.distinct(), "alignments")
-    laid = aligned.join(suspects.withColumnRenamed("words", "text_words"), "key").join(items.withColumn("item", F.hash("words")), ["item_id", "item"])
-    same_window = "i + shift >= 0 AND slice(words, i + 1, length) = slice(text_words, greatest(i + shift, 0) + 1, length)"
-    starts = F.expr(f"filter(transform(sequence(0, size(words) - length), i -> if({same_window}, i + shift, NULL)), x -> x IS NOT NULL)")
-    hits = laid.select("key", "item_id", "length", F.explode(starts).alias("start")).distinct()
+        agreeing = placed.join(grams.filter(F.least("length", F.lit(GRAM_WORDS)) == size), "gram")
+        around = F.sequence(F.greatest(F.col("at") + size - F.col("length"), F.lit(0)), F.col("at"))
+        starts.append(agreeing.select("key", "length", F.explode(around).alias("start")))
+    # A word that repeats often in a document and in an item has many places here, but one window there.
+    extended = reduce(DataFrame.unionByName, starts).distinct().join(suspects, "key").filter("start + length <= size(words)")
+    extended = extended.select("key", "start", "length", window_text(F.col("start"), F.col("length")).alias("window"))
+    hits = extended.join(windows, "window").select("key", "item_id", "start", "length")
     return marked.select("key", "n_words"), run.save(hits, "hits")
 
 

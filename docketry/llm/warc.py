@@ -81,6 +81,11 @@ def run_row(folder: str, name: str, captures: int, samples: list[bytes]) -> pa.R
     return pa.RecordBatch.from_arrays(columns, names=["folder", "run", "captures", "samples"])
 
 
+def in_utc(moment: F.Column) -> F.Column:
+    """The wall time in UTC at a moment, whatever the session's zone."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(moment.cast("timestamp")))
+
+
 def write_archives(pages: DataFrame, run: RunFolder, captured_col: str | None = None, revisit_from_bytes: int = 0) -> DataFrame:
     """Write all pages as WARC archives with sorted index runs; returns one row per archive.
 
@@ -95,7 +100,7 @@ def write_archives(pages: DataFrame, run: RunFolder, captured_col: str | None =
     captured = F.current_timestamp() if captured_col is None else F.coalesce(F.col(captured_col), F.current_timestamp())
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"),
-        F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
+        F.date_format(in_utc(captured), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"),
     ).withColumn("digest", F.unhex(F.sha1("html")))
     repeated = rows.filter(F.octet_length("html") >= revisit_from_bytes).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
     # Usually few payloads repeat, and Spark then sends them to every task instead of moving the pages.

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docketry.llm import jobs
@@ -25,7 +26,7 @@ from docketry.llm.pieces import PieceEncoder
 from docketry.llm.quality import fit_quality, score_quality
 from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.toxicity import DISCOUNT, ToxicityModel, fit_toxicity, score_toxicity, word_hashes
-from docketry.llm.warc import capture_index, read_records, write_archives
+from docketry.llm.warc import capture_index, in_utc, read_records, write_archives
 from docketry.llm.workspace import RunFolder
 
 # `hash`, `n` and `key` are columns whose names operators use inside.
@@ -125,6 +126,14 @@ def test_contamination_equals_every_window(spark, docs, rows, nothing):
     assert not contamination(docs, benchmark.filter("false")).filter("contaminated").count()
 
 
+def test_a_word_repeated_in_document_and_item_is_no_burden(spark):
+    # Made-up texts: comparing all places of the word in both would take 100 million steps.
+    again = "again " * 10_000
+    docs = spark.createDataFrame([(1, again), (2, "once " + again + "more"), (3, "again " * 12)], "doc_id long, text string")
+    found = contamination(docs, spark.createDataFrame([(7, again), (8, "again and again")], "item_id long, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found.collect()} == {1: (10_000, 10_000, ["7"]), 2: (10_002, 10_000, ["7"]), 3: (12, 0, [])}
+
+
 def test_mix_meets_targets_and_repeats(docs, nothing):
     mixed = mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     by_source = {}
@@ -175,6 +184,16 @@ def test_archives_round_trip_with_revisits(spark):
     assert [r.url_key for r in ordered] == sorted(r.url_key for r in ordered)
 
 
+def test_archives_are_dated_in_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        moments = spark.sql("SELECT timestamp_seconds(s) AS at FROM VALUES (1730611800), (1730615400) AS t(s)")  # 01:30 comes twice on that day
+        assert [r[0] for r in moments.select(F.date_format(in_utc(F.col("at")), "yyyy-MM-dd HH:mm")).collect()] == ["2024-11-03 05:30", "2024-11-03 06:30"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_loser_tree_merges_any_number_of_runs():
     draw = random.Random(2)
     for _ in range(300):
