@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketry.sources.court_csv import NEVER_TOO_OLD
+from docketry.sources.court_csv import FILES_PER_TRIGGER, NEVER_TOO_OLD
 
 QUERY_LOG_SCHEMA = T.StructType(
     [
@@ -39,7 +39,7 @@ def _run_complete(agg: DataFrame, finish, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_lineage_edges(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_lineage_edges(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """(upstream, downstream, first_seen, query_count) over every entry that writes."""
     e = _entries(spark, folder, files_per_trigger).filter(F.col("writes").isNotNull())
     edges = e.select(F.explode(F.array_distinct("reads")).alias("upstream"), F.col("writes").alias("downstream"), "ts").filter(
@@ -50,7 +50,7 @@ def stream_lineage_edges(spark: SparkSession, folder: str, output: str, checkpoi
     return spark.read.parquet(output)
 
 
-def stream_table_usage(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table_usage(spark: SparkSession, folder: str, output: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """(table_name, query_count, user_count) over every entry.
 
     State holds one count per (table, user); each trigger folds it into per-table
