@@ -1,6 +1,7 @@
 """Golden rows and properties for the column rules and operators, on small made-up rows."""
 
 import datetime
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -188,12 +189,22 @@ def test_closure_matches_brute_force_on_cycles(spark):
     assert up == {(n, r): h for (r, n), h in got.items()}
 
 
-def test_sample_percent_bounds_and_repeatability(spark):
-    df = spark.range(20000).select((F.col("id") % 7).alias("v")).repartition(4)
-    path = f"{spark.conf.get('spark.checkpoint.dir')}/sample-{datetime.datetime.now().timestamp()}"
-    df.write.parquet(path)
-    stored = spark.read.parquet(path)
-    n = stored.count()
-    s1 = sample_percent(stored, 80).count()
-    s2 = sample_percent(stored, 80).count()
-    assert s1 == s2 and abs(s1 - 0.8 * n) <= 4 * (0.16 * n) ** 0.5
+def test_closure_of_a_long_chain_and_a_large_cycle(spark):
+    chain = [(f"c{k:03}", f"c{k + 1:03}") for k in range(75)]
+    cycle = [(f"r{k:02}", f"r{(k + 1) % 41:02}") for k in range(41)]
+    edges = [*chain, *cycle, ("r05", "r30"), ("c010", "r00"), (None, "c000"), ("c000", None)]
+    got = transitive_closure(spark.createDataFrame(edges, "upstream string, downstream string")).collect()
+    want = _brute_closure({e for e in edges if None not in e})
+    assert {(r.root, r.node): r.hops for r in got} == want and len(got) == len(want)
+    assert transitive_closure(spark.createDataFrame([], "upstream string, downstream string")).count() == 0
+
+
+def test_a_sample_does_not_depend_on_the_order_of_rows(spark):
+    df = spark.range(60000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("a b"), F.when(F.col("id") % 3 == 0, F.col("id")).alias("c.d"))
+    once = Counter(map(tuple, sample_percent(df, 80).collect()))
+    again = Counter(map(tuple, sample_percent(df.orderBy(F.rand(3)).repartition(5), 80).collect()))
+    assert once == again != Counter(map(tuple, sample_percent(df, 80, seed=1).collect()))
+    assert not once - Counter(map(tuple, df.collect()))
+    for repeated in (True, False):  # seven rows of thousands of repeats, and 20,000 single ones
+        n, kept = (40000, 20000)[not repeated], sum(k for row, k in once.items() if (row[0] is not None) == repeated)
+        assert abs(kept - 0.8 * n) <= 4 * (0.16 * n) ** 0.5
