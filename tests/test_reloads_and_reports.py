@@ -73,3 +73,11 @@ def test_every_accepted_file_is_in_the_summary(spark, sf001):
 def test_repeated_lookup_keys_are_listed_though_the_lookup_cannot_load(spark, data_root):
     found = catalog_jobs.check_unique_keys(spark, os.path.join(data_root, "odd"))
     assert "case_types" in {value for row in found.collect() for value in row}
+
+
+def test_each_partition_is_one_file_however_many_tasks_hold_its_rows(spark):
+    store = TableStore(new_run_dir(spark, "gathered"))
+    rows = spark.range(400, numPartitions=8).select((F.col("id") % 5).alias("load_id"), F.col("id").alias("value"))
+    store.replace_partitions(rows, "t", rows.select("load_id").limit(0))
+    table = store.read(spark, "t")
+    assert len(table.inputFiles()) == 5 and table.count() == 400
