@@ -208,3 +208,9 @@ def test_a_sample_does_not_depend_on_the_order_of_rows(spark):
     for repeated in (True, False):  # seven rows of thousands of repeats, and 20,000 single ones
         n, kept = (40000, 20000)[not repeated], sum(k for row, k in once.items() if (row[0] is not None) == repeated)
         assert abs(kept - 0.8 * n) <= 4 * (0.16 * n) ** 0.5
+
+
+def test_party_texts_are_parsed_once(spark):
+    rows = spark.createDataFrame([('[{"Name": "made up"}]',)], "party string")
+    steps = explode_json(rows, "party")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("parse_json" in s.lower() or "parseJson" in s for s in steps if "Generate" in s)
