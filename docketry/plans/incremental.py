@@ -42,6 +42,7 @@ from docketry.plans.curation import (
     passes_branch_a,
 )
 from docketry.sources.store import TableStore
+from docketry.sources.workspace import new_run_dir
 
 STRICT = "strict"
 BROAD = "broad"
@@ -173,7 +174,10 @@ def process_pending(
     store.append(added, CASES)
     cases = store.read(spark, CASES)
 
-    rows = rows_of_known_cases(source, pending, cases).checkpoint()
+    # Both kinds of parties are read from these rows, and each reads its own text only.
+    known = TableStore(new_run_dir(spark, "known-cases"))
+    known.overwrite(rows_of_known_cases(source, pending, cases).select("row_id", "load_id", "defendant", "plaintiff"), "rows")
+    rows = known.read(spark, "rows")
     counts = {CASES: n_cases}
     for table, col in ((DEFENDANTS, "defendant"), (PLAINTIFFS, "plaintiff")):
         before = _count_rows(store, spark, table, pending)

@@ -114,3 +114,11 @@ def test_csv_round_trip_with_quotes_blanks_and_bad_records(spark):
     assert rows[0].caption == 'Smith, "Jr" vs. Doe\nsecond line' and rows[0].court_system == "" and rows[0].cjis is None
     assert rows[0].dob == "NA" and rows[0].field_count == 29 and rows[1].field_count == 28
     assert rows[0].file_name == "Maryland Data from x_Harrow County District Court.csv"
+
+
+def test_only_texts_of_parties_are_kept_between_steps(spark, data_root, monkeypatch):
+    written = {}
+    monkeypatch.setattr(TableStore, "overwrite", lambda self, df, table, write=TableStore.overwrite: (written.update({table: df.columns}), write(self, df, table)))
+    b = court_jobs.run_batch(spark, os.path.join(data_root, "sf0.001"))
+    incremental.process_pending(spark, b.store, b.load.source, b.lookup, b.load.ledger, "broad", "2025-01-01")
+    assert written["rows"] == ["row_id", "load_id", "defendant", "plaintiff"]
