@@ -70,16 +70,27 @@ def change_feed(source: DataFrame, files: DataFrame) -> DataFrame:
     file before which holds the case. ``files`` gives ``modified_at`` for each ``file_name``. Each
     set is kept as the exclusive or of its values' hashes, which stays small however often a
     case repeats in a file. Records without an id belong to no case.
+
+    Mostly all records of a case in one file are alike, and each set is the one value's hash.
+    Only the records of the other cases are taken apart into single values.
     """
     fields = sorted(set(CSV_FIELDS) - set(NOT_COMPARED))
-    hashes = F.array(*[F.xxhash64(F.col(f).isNull(), F.col(f)) for f in fields])
-    values = source.select("file_name", strict_bigint(F.col("id"), "id").alias("row_id"), F.posexplode(hashes).alias("field", "value")).filter("row_id IS NOT NULL").distinct()
-    sets = values.groupBy("file_name", "row_id").agg(F.array(*[F.bit_xor(F.when(F.col("field") == i, F.col("value"))) for i in range(len(fields))]).alias("sets"))
-    in_time = Window.partitionBy("row_id").orderBy("modified_at", "file_name")
-    compared = sets.join(bounded_broadcast(files.select("file_name", "modified_at")), "file_name").withColumn("before", F.lag("sets").over(in_time))
+    # Files are few, so numbering them in one ordered task is cheap.
+    numbered = bounded_broadcast(files.select("file_name", F.row_number().over(Window.orderBy("modified_at", "file_name")).alias("at")))
+    case = ["at", "row_id"]
+    records = source.join(numbered, "file_name").select(
+        "at", strict_bigint(F.col("id"), "id").alias("row_id"), *[F.xxhash64(F.col(f).isNull(), F.col(f)).alias(f) for f in fields]
+    ).filter("row_id IS NOT NULL")
+    whole = F.xxhash64(*fields)
+    cases = records.groupBy(*case).agg((F.min(whole) == F.max(whole)).alias("alike"), *[F.min(f).alias(f) for f in fields])
+    alike = cases.filter("alike").select(*case, F.array(*fields).alias("sets"))
+    mixed = records.join(cases.filter("NOT alike").select(*case), case, "left_semi")
+    values = mixed.select(*case, F.posexplode(F.array(*fields)).alias("field", "value")).distinct()
+    sets = values.groupBy(*case).agg(F.array(*[F.bit_xor(F.when(F.col("field") == i, F.col("value"))) for i in range(len(fields))]).alias("sets"))
+    compared = alike.unionByName(sets).withColumn("before", F.lag("sets").over(Window.partitionBy("row_id").orderBy("at")))
     changed = F.array_compact(F.array(*[F.when(F.col("sets")[i] != F.col("before")[i], F.lit(f)) for i, f in enumerate(fields)]))
     is_new = F.col("before").isNull()
-    feed = compared.select("file_name", "row_id", F.when(is_new, "new").otherwise("changed").alias("change"), F.when(~is_new, changed).alias("changed_fields"))
+    feed = compared.join(numbered, "at").select("file_name", "row_id", F.when(is_new, "new").otherwise("changed").alias("change"), F.when(~is_new, changed).alias("changed_fields"))
     return feed.filter("changed_fields IS NULL OR size(changed_fields) > 0")
 
 

@@ -111,3 +111,10 @@ def test_unsound_pages_are_set_aside_with_the_reason(spark):
     (record,) = harvest_records(parsed).collect()
     assert (record.source_identifier, record.action, record.title, record.tags, record.distributions) == ("i", "withdraw", "T", [], None)
     assert record.source_modified == datetime.datetime(2024, 1, 2, 3, 4, 5, 6) and record.harvested_at is None
+
+
+def test_only_cases_with_differing_records_are_taken_apart(spark):
+    source = spark.createDataFrame([("a", "1")], "file_name string, id string").select("*", *[F.lit("x").alias(f) for f in CSV_FIELDS if f != "id"])
+    landed = spark.createDataFrame([("a", datetime.datetime(2024, 1, 1))], "file_name string, modified_at timestamp_ntz")
+    plan = case_reports.change_feed(source, landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Generate"):]
