@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.operators.numeric_profile import profile_integers
-from docketry.plans import case_reports, governance
+from docketry.operators import profile
+from docketry.plans import case_reports, governance, governance_jobs
 from docketry.sources.tables import read_table
 
 
@@ -65,3 +66,19 @@ def test_plaintiffs_are_one_whatever_case_and_blanks(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("acme\tllc", "E", 2, 2, day(1), day(3)), ("acme\tllc", "D", 1, 0, None, None), ("acme llc", "E", 1, 1, day(1), day(1)), ("ünal", None, 1, 1, None, None),
     }
+
+
+def test_cheap_tests_hide_no_match_of_a_pattern(spark):
+    # made-up contact details, the longest ones that each pattern matches among them
+    texts = ["a@b.co", "a@b", "x" * 300 + "@y.org", "+1 (301) 555-0100", "+1 (301) 555-0100\u2028", "301-555-0100\r\n", "20001-0001", "255.255.255.255\n", "1" * 21, "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for name, pattern in profile.VALUE_DETECTORS.items():
+        found = rows.select(F.coalesce(F.col("t").rlike(pattern), F.lit(False)), F.coalesce(profile._detected(F.col("t"), name), F.lit(False))).collect()
+        assert all(want == got for want, got in found) and any(want for want, _ in found)
+
+
+def test_the_daily_run_samples_each_table_once(spark, data_root, monkeypatch):
+    shares = []
+    monkeypatch.setattr(profile, "sample_percent", lambda df, percent, *seed, draw=profile.sample_percent: (shares.append(percent), draw(df, percent, *seed))[1])
+    steps = governance_jobs.daily_governance_ingestion(spark, f"{data_root}/sf0.001").collect()
+    assert len([p for p in shares if p < 100]) == 5 and [r.step_order for r in sorted(steps)] == [1, 2, 3, 4]
