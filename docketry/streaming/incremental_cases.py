@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from docketry.functions.dates import timestamp_ntz_lit
 from docketry.functions.json import allow_duplicate_keys
 from docketry.operators.joins import bounded_broadcast
-from docketry.plans.court_rules import CASE_COLUMN_NAMES, EXPORT_FILE_GLOB
+from docketry.plans.court_rules import CASE_COLUMN_NAMES, CASE_COLUMNS, CSV_FIELDS, EXPORT_FILE_GLOB
 from docketry.plans.incremental import BROAD, candidate_cases, one_per_row_id
 from docketry.sources.court_csv import NEVER_TOO_OLD, stream_court_csv
 from docketry.sources.store import TableStore
@@ -35,6 +35,8 @@ BATCH = "batch"
 BATCH_BITS = 43
 MAX_FILES_PER_TRIGGER = 2 ** (BATCH_BITS - 33)
 CASE_TYPES = {"row_id": "long", "file_date": "date", "source_id": "long"}
+# Fields of a record that no case is made from, the long texts of the parties among them.
+NOT_READ = sorted(set(CSV_FIELDS) - {source for _, source in CASE_COLUMNS} - {"cjis"})
 CANDIDATE_COLUMNS = (*CASE_COLUMN_NAMES, "source_id")
 CANDIDATE_SCHEMA = ", ".join(f"{c} {CASE_TYPES.get(c, 'string')}" for c in CANDIDATE_COLUMNS)
 
@@ -44,7 +46,8 @@ def _batch_folder(store: TableStore, table: str, batch_id: int) -> str:
 
 
 def _write_candidates(store: TableStore, lookup: DataFrame, mode: str, files: DataFrame, batch_id: int) -> None:
-    numbered = files.withColumn("source_id", F.lit(batch_id * 2**BATCH_BITS) + F.monotonically_increasing_id()).persist()
+    needed = files.withColumns({c: F.lit(None).cast("string") for c in NOT_READ})
+    numbered = needed.withColumn("source_id", F.lit(batch_id * 2**BATCH_BITS) + F.monotonically_increasing_id()).persist()
     malformed = numbered.filter("is_malformed").select("file_name").distinct()
     accepted = numbered.join(bounded_broadcast(malformed), "file_name", "left_anti")
     best = one_per_row_id(candidate_cases(accepted, lookup, mode))

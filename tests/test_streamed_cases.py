@@ -6,7 +6,7 @@ import pytest
 
 from docketry.sources.court_csv import CSV_FIELDS
 from docketry.sources.store import TableStore
-from docketry.streaming.incremental_cases import MAX_FILES_PER_TRIGGER, stream_cases
+from docketry.streaming.incremental_cases import MAX_FILES_PER_TRIGGER, NOT_READ, stream_cases
 
 LOOKUP = "case_type string, subtype string"
 
@@ -49,3 +49,7 @@ def test_the_oldest_file_wins_and_restarts_change_nothing(spark, tmp_path, files
 def test_a_batch_may_not_hold_more_files_than_row_numbers_allow(spark, tmp_path):
     with pytest.raises(ValueError, match="files_per_trigger"):
         stream_cases(spark, str(tmp_path), TableStore(str(tmp_path)), None, str(tmp_path), None, files_per_trigger=MAX_FILES_PER_TRIGGER + 1)
+
+
+def test_texts_of_parties_are_not_held_for_cases():
+    assert {"defendant", "plaintiff"} <= set(NOT_READ) and not {"id", "caption", "cjis", "court_system"} & set(NOT_READ)
