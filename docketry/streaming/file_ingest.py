@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.plans.court_rules import EXPORT_FILE_GLOB
 from docketry.sources.court_csv import stream_court_csv
+from docketry.sources.store import COMPRESSION
 
 
 def ingest_arrived_files(spark: SparkSession, landing: str, output: str, checkpoint: str, glob: str = EXPORT_FILE_GLOB) -> DataFrame:
     """Append the records of newly arrived export files to ``output``; return the whole output."""
     records = stream_court_csv(spark, landing, glob)
-    q = records.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(output)
+    q = records.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("compression", COMPRESSION).outputMode("append").trigger(availableNow=True).start(output)
     q.awaitTermination()
     return spark.read.parquet(output)

@@ -3,7 +3,9 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from docketry.plans.court_rules import CSV_FIELDS
 from docketry.sources.landing import content_duplicates, content_hashes, landing_listing
+from docketry.streaming.file_ingest import ingest_arrived_files
 
 
 @pytest.fixture
@@ -33,3 +35,12 @@ def test_files_of_several_blocks_match_if_they_are_equal(spark, folder, block_by
     assert {name for name, r in rows.items() if r.copies == 2} == {"one.csv", "copy of one+.csv"}
     assert rows["one.csv"].canonical_file == "copy of one+.csv"
     assert rows["one.csv"].content_md5.endswith("-3") == (block_bytes == 1000)
+
+
+def test_ingested_records_are_stored_compactly(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # a made-up record
+    (landing / "Maryland Data from A County Court.csv").write_text(",".join(CSV_FIELDS) + "\n1,10" + "," * 27 + "\n")
+    records = ingest_arrived_files(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "state"))
+    assert records.count() == 1 and all(f.endswith(".zstd.parquet") for f in records.inputFiles())
