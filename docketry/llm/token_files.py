@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ from docketry.llm.workspace import RunFolder
 
 SHARD = "shard int, tokens string, ids string, lengths string, docs long, shard_tokens long, dtype string"
 ARROW_SHARD = pa.schema([("shard", pa.int32()), *((k, pa.string()) for k in ("tokens", "ids", "lengths")), ("docs", pa.int64()), ("shard_tokens", pa.int64()), ("dtype", pa.string())])
-TEXTS_AT_ONCE = 200
+# Texts are encoded so many bytes at a time: more find more words repeated, but need more memory.
+BYTES_AT_ONCE = 8 << 20
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -51,9 +53,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, run: Ru
         with open_output(folder, names[0]) as tokens, open_output(folder, names[1]) as ids, open_output(folder, names[2]) as lengths:
             for batch in batches:
                 counts = []
-                for start in range(0, len(batch), TEXTS_AT_ONCE):
-                    texts = batch.column(1).slice(start, TEXTS_AT_ONCE).to_pylist()
-                    for encoded in encoder.encode(text or "" for text in texts):
+                for texts in in_slices(batch.column(1)):
+                    for encoded in encoder.encode(text or "" for text in texts.to_pylist()):
                         tokens.write(encoded)
                         tokens.write(end)
                         counts.append((len(encoded) + len(end)) // len(end))
@@ -84,6 +85,14 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, run: Ru
     return run.save(based.mapInArrow(write_offsets, f"{SHARD}, base long, offsets string, folder string"), "shards")
 
 
+def in_slices(texts: pa.Array, size: int = BYTES_AT_ONCE) -> Iterator[pa.Array]:
+    """The texts in order, in slices of about ``size`` bytes or one longer text."""
+    read = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    ends = 1 + np.flatnonzero(np.diff(read // size, append=-1))
+    for start, end in zip([0, *ends], ends):
+        yield texts[start:end]
+
+
 def spread(shards: DataFrame) -> DataFrame:
     """A task for each shard."""
     return shards.repartition(max(1, shards.count()))

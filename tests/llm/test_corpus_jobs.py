@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ from docketry.llm.mixing import mix_sources
 from docketry.llm.near_dedup import near_duplicates
 from docketry.llm.pieces import PieceEncoder
 from docketry.llm.quality import fit_quality, score_quality
-from docketry.llm.token_files import read_token_files, write_token_files
+from docketry.llm.token_files import in_slices, read_token_files, write_token_files
 from docketry.llm.toxicity import DISCOUNT, ToxicityModel, fit_toxicity, score_toxicity, word_hashes
 from docketry.llm.warc import capture_index, in_utc, read_records, write_archives
 from docketry.llm.workspace import RunFolder
@@ -169,6 +170,21 @@ def test_pieces_give_the_ids_of_the_whole_text():
         assert encoder.encode(texts) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
 
 
+def test_words_are_remembered_in_little_memory(monkeypatch):
+    encoder, asked = PieceEncoder(jobs.load_tokenizer(None), "<u4", generation_bytes=1 << 20), []
+    texts = [" ".join(["first", *(f"w{k}" for k in range(start, start + 1000))]) for start in range(0, 15_000, 1000)]
+    before = [encoder.encode([text]) for text in texts]
+    monkeypatch.setattr(encoder, "ids", lambda text, ids=encoder.ids: (asked.append(text), ids(text))[1])
+    assert [encoder.encode([text]) for text in texts] == before and set(asked) == {"first"}
+
+
+def test_texts_are_cut_into_slices_by_their_size():
+    texts = pa.array(["abc", None, "", "d" * 50, "e", "fgh" * 3, "i"])
+    slices = [part.to_pylist() for part in in_slices(texts, 10)]
+    assert sum(slices, []) == texts.to_pylist() and len(slices) > 2 and all(len(part) == 1 or sum(len(text or "") for text in part[1:]) <= 10 for part in slices)
+    assert list(in_slices(texts[:0])) == []
+
+
 def test_archives_round_trip_with_revisits(spark):
     pages = [(1, "http://b.example/x", "<p>one</p>"), (2, "http://a.example/", "<p>one</p>"), (3, None, None), (4, "not a url", ""), (5, "http://a.example/\n", "é\r\n\r\nz"), (6, "http://[", "<p>one</p>")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
