@@ -11,7 +11,7 @@ from docketry.functions.text import court_from_file_name
 from docketry.operators.graph import transitive_closure
 from docketry.operators.merge import first_per_key, insert_ignore, upsert
 from docketry.operators.nested import explode_json, unpack_fields
-from docketry.operators.profile import sample_percent
+from docketry.operators.profile import classify_columns, sample_percent
 from docketry.plans import curation
 from docketry.plans.court_rules import PARTY_DATE_KEYS, PARTY_TEXT_KEYS
 
@@ -210,6 +210,23 @@ def test_a_sample_does_not_depend_on_the_order_of_rows(spark):
         assert abs(kept - 0.8 * n) <= 4 * (0.16 * n) ** 0.5
 
 
+def test_distinct_rows_give_the_same_sample_without_a_shuffle(spark):
+    df = spark.range(5000).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("a b"))
+    drawn = sample_percent(df, 50, distinct=True)
+    assert Counter(map(tuple, drawn.collect())) == Counter(map(tuple, sample_percent(df, 50).collect()))
+    assert "Exchange" not in drawn._jdf.queryExecution().executedPlan().toString()
+
+
+def test_columns_are_classified_by_the_share_of_matching_values(spark):
+    # made-up contact details
+    rows = [(" 20001 ", "a@b.org", None, 1), ("20001-0001", "x", None, 2), ("301-555-0100", None, None, 3), (None, "c@d.org", None, 4)]
+    df = spark.createDataFrame(rows, "code string, `a b` string, name string, n int")
+    want = {("code", False, "postcode", 2 / 3, 3, "PII.Sensitive"), ("a b", False, "email", 2 / 3, 3, "PII.Sensitive"), ("name", True, None, 0.0, 0, "PII.Sensitive")}
+    fields = ("column_name", "name_match", "detector", "match_share", "sampled_values", "tag")
+    assert {tuple(r) for r in classify_columns(df, "t", 100).select(*fields).collect()} == want
+    assert {(r.column_name, r.sampled_values) for r in classify_columns(df.limit(0), "t", 50).collect()} == {("code", 0), ("a b", 0), ("name", 0)}
+
+
 def test_party_texts_are_parsed_once(spark):
     rows = spark.createDataFrame([('[{"Name": "made up"}]',)], "party string")
     steps = explode_json(rows, "party")._jdf.queryExecution().optimizedPlan().toString().splitlines()
